@@ -3,9 +3,10 @@
 The feed can deliver one record several times as exact copies. Every job
 counts a record once, so deduplication happens before any sum. It is planned
 as a hash repartition on the order's identity (book and order number) followed
-by ``dropDuplicates`` on ``record_no`` plus those columns: because the copies
-are identical, the wider key is equivalent, and it lets the deduplication and
-every later per-order aggregate or window reuse the same partitioning. The
+by a ``distinct`` over the projected columns: because copies are identical in
+every column, that equals deduplicating on ``record_no``; it is a plain hash
+aggregation, and the deduplication and every later per-order aggregate or
+window reuse the same partitioning. The
 whole log is shuffled once, by order, and never by book, so a hot instrument
 does not land in one task.
 """
@@ -51,12 +52,12 @@ def distinct_records(df: DataFrame) -> DataFrame:
     prune it to the columns the job needs before calling this, so the one
     shuffle of the log moves as little as possible.
     """
-    return df.repartition(*ORDER_PARTITION).dropDuplicates(["record_no", *ORDER_PARTITION])
+    return df.repartition(*ORDER_PARTITION).distinct()
 
 
 def distinct_by_record(df: DataFrame) -> DataFrame:
     """One row per ``record_no`` for jobs that never group by order."""
-    return df.dropDuplicates(["record_no"])
+    return df.distinct()
 
 
 def order_events(

@@ -134,10 +134,6 @@ def running_remainders(deltas: DataFrame, key: list[str]) -> DataFrame:
 # Levels
 
 
-def _live(side_ok: Column, r: Column) -> Column:
-    return (side_ok & (r > 0)).cast("bigint")
-
-
 def level_changes(running: DataFrame, key: list[str]) -> DataFrame:
     """Depth and live order count of each (side, price) level after each tick
     where it changed, with ``next_k``, the tick of its next change (``N + 1``
@@ -170,6 +166,8 @@ def level_changes(running: DataFrame, key: list[str]) -> DataFrame:
         "price",
         "k",
         *GRID_COLUMNS,
+        "dv",
+        "dn",
         F.sum("dv").over(run).alias("depth"),
         F.sum("dn").over(run).alias("orders"),
         F.coalesce(F.lead("k").over(w), F.col("g_n") + 1).alias("next_k"),
@@ -296,3 +294,31 @@ def top_of_book_series(events: DataFrame, series: DataFrame, key: list[str]) ->
     best = best_level_changes(levels, series, key)
     dense = expand_to_grid(best, key, ["b", "a"])
     return dense.select(*key, "k", "tick_us", *top_of_book_columns(F.col("b"), F.col("a")))
+
+
+def counters_on_grid(changes: DataFrame, series: DataFrame, key: list[str], counters: list[str]) -> DataFrame:
+    """Dense per-tick totals from per-tick changes.
+
+    ``changes`` holds ``key``, ``k``, the grid columns and one change column
+    per name in ``counters``; the result holds the running total of each at
+    every tick of every series (0 before the first change). The running
+    window is per series over at most ``N + 1`` rows.
+    """
+    zero = series.select(
+        *key, F.lit(0).cast("bigint").alias("k"), *GRID_COLUMNS,
+        *[F.lit(0).cast("bigint").alias(c) for c in counters],
+    )
+    per_tick = (
+        changes.select(*key, "k", *GRID_COLUMNS, *counters)
+        .unionByName(zero)
+        .groupBy(*key, "k", *GRID_COLUMNS)
+        .agg(*[F.sum(c).alias(c) for c in counters])
+    )
+    w = Window.partitionBy(*key).orderBy("k")
+    run = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    sparse = per_tick.select(
+        *key, "k", *GRID_COLUMNS,
+        *[F.sum(c).over(run).cast("bigint").alias(c) for c in counters],
+        F.coalesce(F.lead("k").over(w), F.col("g_n") + 1).alias("next_k"),
+    )
+    return expand_to_grid(sparse, key, counters)

@@ -16,6 +16,7 @@ from bookdepth.functions.quotes import relative_spread
 from bookdepth.functions.timeofday import parse_time_of_day, time_arg
 from bookdepth.operators import book, events
 from bookdepth.schema import BOOK, ORDER
+from bookdepth.session import run_folder
 from bookdepth.sources.tables import Tables
 
 NOON = "12:00:00"
@@ -213,3 +214,24 @@ def listed_spread_snapshot(spark: SparkSession, folder: str, at: str | int = ONE
 
 def spread_from(quotes: DataFrame) -> DataFrame:
     return quotes.withColumn("spread", relative_spread("bid", "ask"))
+
+
+def remainder_state_merge(
+    spark: SparkSession, folder: str, a: str | int = NOON, b: str | int = ONE_PM, out: str | None = None
+) -> DataFrame:
+    """Advances a saved per-order state by a later slice and saves the result.
+
+    The state as of ``a`` is written as a table, read back, merged with the
+    remainders of ``(a, b]`` and written again as the new saved state, which
+    is returned. Writing the state cuts the lineage, so a lost executor never
+    forces the earlier slice to be recomputed. The result equals the
+    remainders as of ``b``.
+    """
+    root = out or run_folder(spark, "remainder-state")
+    log = Tables(spark, folder).order_log()
+    t_a, t_b = time_arg(a), time_arg(b)
+    remainders_asof(log, t_a).write.mode("overwrite").parquet(f"{root}/state_a")
+    saved = spark.read.parquet(f"{root}/state_a")
+    delta = events.remaining_volumes(events.order_events(log, t_a, t_b))
+    events.merge_remainders(saved, delta).write.mode("overwrite").parquet(f"{root}/state_b")
+    return spark.read.parquet(f"{root}/state_b")
