@@ -20,19 +20,32 @@ TIME_OF_DAY_PATTERN = r"^\s*([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})(?:\.([0-9]{1,
 _TIME_RE = re.compile(TIME_OF_DAY_PATTERN, re.ASCII)
 
 
+# White space ignored around a time: the characters of Java's ``\s``.
+_OUTER_SPACE = " \t\n\u000b\f\r"
+# The trimmed form: H:M:S with an optional fraction, digits only.
+_STRICT_PATTERN = r"^[0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}(\.[0-9]{1,6})?$"
+
+
 def parse_time_of_day(text: Column | str) -> Column:
     """Microseconds since midnight, or NULL when the text is not a valid time.
 
     Hours must be below 24 and minutes and seconds below 60; anything else,
-    NULL or empty text gives NULL.
+    NULL or empty text gives NULL. One pattern match validates the shape and
+    plain string slicing extracts the fields, so the expression stays cheap
+    in whole-stage codegen.
     """
     c = F.col(text) if isinstance(text, str) else text
-    h = F.regexp_extract(c, TIME_OF_DAY_PATTERN, 1).try_cast("bigint")
-    m = F.regexp_extract(c, TIME_OF_DAY_PATTERN, 2).try_cast("bigint")
-    s = F.regexp_extract(c, TIME_OF_DAY_PATTERN, 3).try_cast("bigint")
-    frac = F.rpad(F.regexp_extract(c, TIME_OF_DAY_PATTERN, 4), 6, "0").try_cast("bigint")
-    ok = c.rlike(TIME_OF_DAY_PATTERN) & (h < 24) & (m < 60) & (s < 60)
-    return F.when(ok, ((h * 60 + m) * 60 + s) * 1_000_000 + frac)
+    t = F.btrim(c, F.lit(_OUTER_SPACE))
+    ok_shape = t.rlike(_STRICT_PATTERN)
+    h = F.substring_index(t, ":", 1).try_cast("bigint")
+    m = F.substring_index(F.substring_index(t, ":", 2), ":", -1).try_cast("bigint")
+    rest = F.substring_index(t, ":", -1)
+    sec = F.substring_index(rest, ".", 1).try_cast("bigint")
+    frac = F.when(F.instr(rest, ".") > 0, F.rpad(F.substring_index(rest, ".", -1), 6, "0")).otherwise(
+        F.lit("0")
+    ).try_cast("bigint")
+    ok = ok_shape & (h < 24) & (m < 60) & (sec < 60)
+    return F.when(ok, ((h * 60 + m) * 60 + sec) * 1_000_000 + frac)
 
 
 def parse_time_value(text: str | None) -> int | None:
