@@ -31,7 +31,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from bookdepth.functions.quotes import relative_spread
 from bookdepth.functions.timeofday import format_time_label, time_arg
+from bookdepth.operators.book import top_of_book_columns
 from bookdepth.schema import BUY, SELL
 
 GRID_COLUMNS = ["g_start", "g_end", "g_step", "g_n"]
@@ -265,8 +267,7 @@ def expand_to_grid(sparse: DataFrame, key: list[str], values: list[str]) -> Data
 
 
 def quote_columns(b: Column, a: Column) -> list[Column]:
-    from bookdepth.functions.quotes import relative_spread
-
+    """bid, ask and spread from two best-level structs."""
     bid = b["price"].cast("double")
     ask = a["price"].cast("double")
     return [bid.alias("bid"), ask.alias("ask"), relative_spread(bid, ask).alias("spread")]
@@ -288,8 +289,6 @@ def spread_series(events: DataFrame, series: DataFrame, key: list[str]) -> DataF
 
 def top_of_book_series(events: DataFrame, series: DataFrame, key: list[str]) -> DataFrame:
     """Best bid and ask with their volumes and order counts at every tick."""
-    from bookdepth.operators.book import top_of_book_columns
-
     levels = level_changes(running_remainders(order_tick_deltas(events, key), key), key)
     best = best_level_changes(levels, series, key)
     dense = expand_to_grid(best, key, ["b", "a"])
