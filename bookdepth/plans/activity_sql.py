@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the activity and feed-quality jobs."""
+"""Independent DuckDB statements of the results of the activity and feed-quality jobs."""
 
 from bookdepth.plans.snapshots_sql import EVENTS_CTE
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the tick-by-tick quote jobs: the book
+"""Independent DuckDB statements of the results of the tick-by-tick quote jobs: the book
 is rebuilt from midnight at every distinct event time of every book."""
 
 from bookdepth.plans.snapshots_sql import EVENTS_CTE

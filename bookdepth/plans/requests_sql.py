@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the spread-request jobs: each
+"""Independent DuckDB statements of the results of the spread-request jobs: each
 request's book is rebuilt from midnight at every one of its ticks."""
 
 from bookdepth.plans.series_sql import TIME_LABEL

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the grid jobs.
+"""Independent DuckDB statements of the results of the grid jobs.
 
 These statements define a series the slow, obvious way: every tick's book is
 rebuilt from midnight by joining the events to all later ticks. They share no

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the snapshot jobs, used as independent
+"""Independent DuckDB statements of the results of the snapshot jobs, used as
 checks: each statement states a job's result directly over the raw tables,
 registered as views under their table names, with no shared algorithm.
 """
