@@ -70,3 +70,34 @@ def once_per_worker(key: str, make: Callable[[], object]) -> object:
     if key not in vars(kept):
         vars(kept)[key] = make()
     return vars(kept)[key]
+
+
+def add_up(partial: DataFrame) -> np.ndarray:
+    """Sums one-row-per-task arrays of 64-bit counts (column ``counts``) in a tree of tasks.
+
+    Sixteen arrays reach the driver, however many tasks counted.
+    """
+
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total: np.ndarray | int = 0
+        for batch in batches:
+            for row in batch.column("counts").to_pylist():
+                total = total + np.frombuffer(row, np.int64)
+        if not isinstance(total, int):
+            yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], ["counts"])
+
+    for tasks in (256, 16):
+        partial = partial.repartition(tasks).mapInArrow(join, "counts binary")
+    return sum((np.frombuffer(r["counts"], np.int64) for r in partial.collect()), np.zeros(1, np.int64))
+
+
+def bounded_sample(rows: DataFrame, label: str, most: int, counts: dict) -> DataFrame:
+    """About ``most`` rows of each label, the same ones whatever the partitioning.
+
+    ``counts`` has the number of rows of each label. A row's hash decides, so
+    no label's rows have to be brought together.
+    """
+    share = F.lit(0.0)
+    for value, n in counts.items():
+        share = F.when(F.col(label) == value, F.lit(min(1.0, most / n))).otherwise(share)
+    return rows.where(F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(2**40)) < share * 2**40)
