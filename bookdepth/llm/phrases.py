@@ -171,12 +171,17 @@ def _summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column("id"), *columns], ["id", "n_words", "n_removed", "kept_sha256"])
 
 
-def repeated_phrases(spark: SparkSession, folder: str) -> DataFrame:
+def phrase_summaries(docs: DataFrame) -> DataFrame:
     """Per document: its words, those in repeated sequences, and a hash of the words kept.
 
     Null and empty texts have no words. A document given twice repeats itself.
     """
-    texts = postings.keyed(read_table(spark, folder, "documents"))
+    texts = postings.keyed(docs)
     found = postings.with_spans(texts, repeated_windows(texts)).select("id", "text", "spans")
     found = found.mapInArrow(_summaries, "id long, n_words long, n_removed long, kept_sha256 string")
     return found.select(postings.doc_id(), "n_words", "n_removed", "kept_sha256")
+
+
+def repeated_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """Repeated word sequences of every document."""
+    return phrase_summaries(read_table(spark, folder, "documents"))

@@ -227,13 +227,13 @@ def _summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column("id"), *columns], ["id", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
 
 
-def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+def passage_summaries(docs: DataFrame) -> DataFrame:
     """Per document: its bytes, those an earlier document has, their runs, and a hash of what is kept.
 
     Null texts count as empty. Documents with one doc_id are never earlier than
     each other; those without come after all others.
     """
-    texts = postings.keyed(read_table(spark, folder, "documents"))
+    texts = postings.keyed(docs)
     found = postings.with_spans(texts, repeated_spans(texts)).select("id", "text", "spans")
     found = found.mapInArrow(_summaries, "id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
     return found.select(postings.doc_id(), "n_bytes", "n_removed", "n_spans", "kept_sha256")
@@ -260,3 +260,8 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     kept = kept.mapInArrow(cut, f"doc {kept.schema['doc'].dataType.simpleString()}, kept string")
     text = F.when(~F.col("doc.none"), F.col("kept")).alias("text")
     return kept.select(*(text if c == "text" else F.col("doc.doc")[c].alias(c) for c in docs.columns))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What every document repeats of earlier ones."""
+    return passage_summaries(read_table(spark, folder, "documents"))

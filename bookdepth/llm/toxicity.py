@@ -32,6 +32,8 @@ PER_LABEL = 2500
 ORDINARY_WORDS = 6000
 TOXIC_WORDS = 400
 CUT = 0.3
+#: Savings below this come from chance likenesses, which a few hundred labels can't tell from evidence.
+LEAST_SAVED = 5
 CACHED = 500_000
 WORDS = re.compile(r"[^\W\d_]+")
 CODES = np.random.default_rng(5).integers(0, 256, (256, 4), dtype=np.uint8)
@@ -50,7 +52,7 @@ def train_dictionaries(toxic: list[set[str]], ordinary: list[set[str]]) -> tuple
     """Contents of the ordinary and the toxic dictionary; what is met most often comes last, where it is cheapest."""
     bad, good = (Counter(w for words in side for w in words) for side in (toxic, ordinary))
     ratio = {w: n / len(toxic) / ((good[w] + 0.5) / max(1, len(ordinary))) for w, n in bad.items() if n >= 2}
-    telling = sorted((w for w, r in ratio.items() if r >= 4), key=lambda w: (-ratio[w], w))[:TOXIC_WORDS]
+    telling = sorted((w for w, r in ratio.items() if r >= 4), key=lambda w: (-bad[w] * np.log(ratio[w]), w))[:TOXIC_WORDS]
     common = sorted(good, key=lambda w: (-good[w], w))[:ORDINARY_WORDS]
     return spread(reversed(common)), spread(reversed(telling))
 
@@ -108,7 +110,7 @@ def calibrate(model: ToxicityModel, saved: list[np.ndarray], labels: np.ndarray,
     words = np.array([len(s) for s in saved])
     weight = np.where(labels == 1, share_toxic / max(1, labels.sum()), (1 - share_toxic) / max(1, (labels == 0).sum()))
     best, least = model, np.inf
-    for threshold in range(3, 13):
+    for threshold in range(LEAST_SAVED, LEAST_SAVED + 8):
         hits = np.array([int((s >= threshold).sum()) for s in saved])
         share = (hits + 0.01) / (words + 1)
         rates = [float(np.median(share[(labels == 1) & (hits > 0)])) if ((labels == 1) & (hits > 0)).any() else 0.02]
