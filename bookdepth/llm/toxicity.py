@@ -32,8 +32,8 @@ PER_LABEL = 2500
 ORDINARY_WORDS = 6000
 TOXIC_WORDS = 400
 CUT = 0.3
-#: Savings below this come from chance likenesses, which a few hundred labels can't tell from evidence.
-LEAST_SAVED = 5
+#: One piece of the dictionary fewer saves three bytes or more.
+LEAST_SAVED = 3
 CACHED = 500_000
 WORDS = re.compile(r"[^\W\d_]+")
 CODES = np.random.default_rng(5).integers(0, 256, (256, 4), dtype=np.uint8)
@@ -110,7 +110,7 @@ def calibrate(model: ToxicityModel, saved: list[np.ndarray], labels: np.ndarray,
     words = np.array([len(s) for s in saved])
     weight = np.where(labels == 1, share_toxic / max(1, labels.sum()), (1 - share_toxic) / max(1, (labels == 0).sum()))
     best, least = model, np.inf
-    for threshold in range(LEAST_SAVED, LEAST_SAVED + 8):
+    for threshold in range(LEAST_SAVED, LEAST_SAVED + 10):
         hits = np.array([int((s >= threshold).sum()) for s in saved])
         share = (hits + 0.01) / (words + 1)
         rates = [float(np.median(share[(labels == 1) & (hits > 0)])) if ((labels == 1) & (hits > 0)).any() else 0.02]
