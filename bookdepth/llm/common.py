@@ -64,12 +64,14 @@ def once_per_worker(key: str, make: Callable[[], object]) -> object:
     """What ``make`` returns, built once in a Python worker and kept for its later tasks.
 
     Task functions arrive anew with every task, so their module's globals
-    don't last; a module entered under a name of its own does.
+    don't last; a module entered under a name of its own does. It holds one
+    object, so that workers that serve job after job don't grow.
     """
     kept = sys.modules.setdefault("bookdepth_worker", types.ModuleType("bookdepth_worker"))
-    if key not in vars(kept):
-        vars(kept)[key] = make()
-    return vars(kept)[key]
+    if getattr(kept, "key", None) != key:
+        kept.key = kept.value = None
+        kept.value, kept.key = make(), key
+    return kept.value
 
 
 def add_up(partial: DataFrame) -> np.ndarray:

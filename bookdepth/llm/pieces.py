@@ -27,7 +27,7 @@ import sentencepiece
 SPACE = "▁"
 #: A run of spaces with the characters behind it; a line feed is always alone.
 UNITS = re.compile(r"\n|▁*[^▁\n]+|▁+")
-CACHED = 400_000
+CACHED = 250_000
 
 
 class PieceModel:
@@ -202,7 +202,7 @@ class Counter(dict):
 
 
 def remember(cache: dict, model: PieceModel, unit: str, found: object) -> object:
-    if len(model.states) > CACHED:
+    if len(model.states) > CACHED // 2:
         model.forget()
     if len(unit) <= 64:
         if len(cache) > CACHED:

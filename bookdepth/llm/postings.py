@@ -11,6 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,13 +38,13 @@ def bucket_count(texts: DataFrame) -> int:
 
 def pack(bucket: np.ndarray, doc: np.ndarray, ids: np.ndarray, twins: np.ndarray, values: dict[str, np.ndarray]) -> pa.RecordBatch:
     """One row per bucket; ``doc`` is the row number of each posting in ``ids`` and ``twins``."""
-    order = np.argsort(bucket, kind="stable")
+    order, shrink = np.argsort(bucket, kind="stable"), zstandard.ZstdCompressor(level=1).compress
     starts = np.flatnonzero(np.r_[True, np.diff(bucket[order]) != 0]) if len(order) else order
     rows: dict[str, list] = {"bucket": [int(bucket[order[i]]) for i in starts], "ids": [], "twins": [], "sizes": [], **{c: [] for c in values}}
     for part in np.split(order, starts[1:]) if len(order) else []:
         docs, sizes = np.unique(doc[part], return_counts=True)
         for name, column in (("ids", ids[docs]), ("twins", twins[docs]), ("sizes", sizes.astype(np.int32)), *((c, v[part]) for c, v in values.items())):
-            rows[name].append(column.tobytes())
+            rows[name].append(shrink(column.tobytes()))
     return pa.RecordBatch.from_arrays([pa.array(v, pa.int32() if c == "bucket" else pa.binary()) for c, v in rows.items()], list(rows))
 
 
@@ -52,12 +53,15 @@ def schema(*values: str) -> str:
 
 
 def unpack(batches: Iterator[pa.RecordBatch], **values: type) -> dict[str, np.ndarray]:
-    """All postings of a partition, with the id and twin of each one's document."""
+    """All postings of a partition, with their bucket and the id and twin of their document."""
     kinds = {"ids": np.int64, "twins": np.int32, "sizes": np.int32, **values}
-    found: dict[str, list] = {c: [] for c in kinds}
+    found: dict[str, list] = {c: [] for c in (*kinds, "bucket")}
+    grow = zstandard.ZstdDecompressor().decompress
     for batch in batches:
         for c, kind in kinds.items():
-            found[c] += [np.frombuffer(v.as_buffer(), kind) for v in batch.column(c)]
+            found[c] += [np.frombuffer(grow(v.as_buffer()), kind) for v in batch.column(c)]
+        found["bucket"] += [np.full(int(s.sum()), b, np.int32) for b, s in zip(batch.column("bucket").to_pylist(), found["sizes"][-len(batch) :])] if len(batch) else []
+    kinds["bucket"] = np.int32
     arrays = {c: np.concatenate(v) if v else np.zeros(0, kinds[c]) for c, v in found.items()}
     sizes = arrays.pop("sizes")
     return arrays | {c: np.repeat(arrays[c], sizes) for c in ("ids", "twins")}

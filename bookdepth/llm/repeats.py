@@ -5,10 +5,11 @@ with a smaller doc_id. Three steps find these strings for all bytes:
 
 1. Every string has an anchor, the 16 bytes in it with the least hash. Strings
    with the same anchor place form a piece of text. Pieces meet by anchor; one
-   that an earlier document has as a whole is settled, one whose anchor no other
-   document has is out.
-2. What is left are anchors with differing pieces, as where a copied passage
-   ends. These pieces are brought together by anchor in shards, each with its
+   that an earlier document has as a whole is settled. Any string reaches 17
+   bytes or more beyond its anchor on one side, so a piece is out if no other
+   document has the anchor with the 17 bytes before it, nor with those behind.
+2. What is left are places where pieces differ in part, as where a copied
+   passage ends. These pieces are brought together in shards, each with its
    suffixes sorted and its Burrows-Wheeler transform. The transforms are merged
    by refining their interleave: each round reads all transforms in the order
    so far and deals them out by symbol, which orders suffixes by one more byte.
@@ -33,7 +34,10 @@ from bookdepth.llm.common import read_table, runs, text_blocks
 
 LENGTH = 50
 ANCHOR = 16
-SHARD_BYTES = 1 << 19
+REACH = (LENGTH - ANCHOR) // 2
+SHARD_BYTES = 1 << 15
+#: Parts of a bucket that are merged apart from each other, small enough for the processor's cache.
+LANES = 32
 PLACE = np.uint64((1 << 28) - 1)
 ODD = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F)]
 LETTERS = np.random.default_rng(11).integers(0, 2**63, 256, dtype=np.uint64)
@@ -45,14 +49,16 @@ def _mix(x: np.ndarray) -> np.ndarray:
 
 
 def anchored_pieces(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Pieces of the texts in ``raw``: (text number, start in it, length, anchor hash, piece hash).
+    """Pieces of the texts in ``raw``: (text number, start in it, length, and hashes).
 
-    Equal strings have their anchor at the same place, so they are in pieces
-    with equal anchors.
+    The hashes are of the anchor, the whole piece, and the anchor with what is
+    before or behind it (0 if no string of the piece reaches that far). Equal
+    strings have their anchor at the same place, so they are in pieces with
+    equal anchors.
     """
     n = len(raw) - LENGTH + 1
     if n < 1:
-        return (np.zeros(0, np.int64),) * 3 + (np.zeros(0, np.uint64),) * 2
+        return (np.zeros(0, np.int64),) * 3 + (np.zeros(0, np.uint64),) * 4
     grams, width = LETTERS[raw], 1
     for odd in ODD[:4]:
         grams, width = grams[:-width] * odd + grams[width:], 2 * width
@@ -73,8 +79,13 @@ def anchored_pieces(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, .
         h = grams[i] * ODD[4] + grams[i + 16]
         return _mix(h * ODD[3] + grams[i + 32] * ODD[2] + grams[i + LENGTH - ANCHOR])
 
-    size = last - at + LENGTH
-    return text[at], at - offsets[text[at]], size, mixed[least[at].astype(np.int64)], _mix(whole(at) * ODD[0] + whole(last) + size.astype(np.uint64))
+    def wide(i: np.ndarray, there: np.ndarray) -> np.ndarray:
+        i = np.where(there, i, 0)
+        return np.where(there, _mix((grams[i] * ODD[4] + grams[i + ANCHOR]) * ODD[3] + grams[i + REACH]) | np.uint64(1 << 32), 0)
+
+    size, anchor = last - at + LENGTH, least[at].astype(np.int64)
+    before, behind = wide(anchor - REACH, at <= anchor - REACH), wide(anchor, last >= anchor - REACH)
+    return text[at], at - offsets[text[at]], size, mixed[anchor], _mix(whole(at) * ODD[0] + whole(last) + size.astype(np.uint64)), before, behind
 
 
 def _postings(texts: DataFrame, buckets: int) -> DataFrame:
@@ -82,34 +93,40 @@ def _postings(texts: DataFrame, buckets: int) -> DataFrame:
         for batch in batches:
             found = []
             for row, _, raw, offsets in text_blocks(batch, "text"):
-                text, start, size, anchor, piece = anchored_pieces(raw, offsets)
-                found.append((text + row, start.astype(np.uint32), size.astype(np.uint8), anchor, piece))
+                text, start, size, anchor, piece, *sides = anchored_pieces(raw, offsets)
+                sides = [(s >> np.uint64(32)).astype(np.uint32) for s in sides]
+                found.append((text + row, start.astype(np.uint32), size.astype(np.uint8), (anchor % np.uint64(buckets)).astype(np.int32), (anchor >> np.uint64(40)).astype(np.uint8) % LANES, piece, *sides))
             if found:
-                doc, start, size, anchor, piece = map(np.concatenate, zip(*found))
-                bucket = (anchor % np.uint64(buckets)).astype(np.int32)
-                values = {"start": start, "size": size, "anchor": (anchor >> np.uint64(32)).astype(np.uint32), "piece": piece}
+                doc, start, size, bucket, lane, piece, before, behind = map(np.concatenate, zip(*found))
+                values = {"start": start, "size": size, "lane": lane, "piece": piece, "before": before, "behind": behind}
                 yield postings.pack(bucket, doc, id_array(batch, "id"), batch.column("twin").to_numpy(), values)
 
-    return texts.mapInArrow(run, postings.schema("start", "size", "anchor", "piece")).repartition(buckets, "bucket")
+    return texts.mapInArrow(run, postings.schema("start", "size", "lane", "piece", "before", "behind")).repartition(buckets, "bucket")
+
+
+def _partly_shared(side: np.ndarray, piece: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """True where several documents have this side of an anchor, in differing pieces."""
+    order = np.argsort(side, kind="stable")
+    starts, of = runs(side[order])
+    spread = lambda v: np.minimum.reduceat(v[order], starts) != np.maximum.reduceat(v[order], starts)
+    shared = np.empty(len(side), bool)
+    shared[order] = (spread(piece) & spread(ids))[of]
+    return shared & (side != 0)
 
 
 def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Spans of pieces that an earlier document has, and the pieces that have to be compared."""
-    p = postings.unpack(batches, start=np.uint32, size=np.uint8, anchor=np.uint32, piece=np.uint64)
-    order = np.lexsort((p["ids"], p["piece"], p["anchor"]))
-    p = {c: v[order] for c, v in p.items()}
-    if not len(order):
+    p = postings.unpack(batches, start=np.uint32, size=np.uint8, lane=np.uint8, piece=np.uint64, before=np.uint32, behind=np.uint32)
+    if not len(p["piece"]):
         return
-    of_anchor, anchor = runs(p["anchor"])
-    shared = np.minimum.reduceat(p["ids"], of_anchor) != np.maximum.reduceat(p["ids"], of_anchor)
-    new = np.r_[True, (np.diff(anchor) != 0) | (p["piece"][1:] != p["piece"][:-1])]
-    first = p["ids"][np.flatnonzero(new)][np.cumsum(new) - 1]
-    differing = np.add.reduceat(new, of_anchor) > 1
+    order = np.argsort(p["piece"], kind="stable")
+    starts, of = runs(p["piece"][order])
+    first = np.empty(len(order), np.int64)
+    first[order] = np.minimum.reduceat(p["ids"][order], starts)[of]
     copied = p["ids"] > first
-    keep = copied | (shared & differing)[anchor]
+    keep = copied | _partly_shared(p["before"], p["piece"], p["ids"]) | _partly_shared(p["behind"], p["piece"], p["ids"])
     span = p["start"].astype(np.int64) << 9 | p["size"].astype(np.int64) << 1 | ~copied
-    columns = [p["ids"], p["twins"], span, p["anchor"].astype(np.int64)]
-    yield pa.RecordBatch.from_arrays([pa.array(c[keep]) for c in columns], ["id", "twin", "span", "anchor"])
+    yield pa.RecordBatch.from_arrays([pa.array(c[keep]) for c in (p["ids"], p["twins"], span, p["bucket"] * LANES + p["lane"])], ["id", "twin", "span", "lane"])
 
 
 def suffix_order(text: np.ndarray) -> np.ndarray:
@@ -142,7 +159,8 @@ def merge_transforms(transforms: list[np.ndarray], length: int) -> tuple[np.ndar
     offsets = np.cumsum([0, *sizes[:-1]])
     shard = np.repeat(np.arange(len(sizes), dtype=np.uint8), sizes)
     ends = np.repeat(np.arange(len(sizes), dtype=np.uint8), [int((t == 0).sum()) for t in transforms])
-    place, group = np.arange(len(symbols)), np.zeros(len(symbols), np.int64)
+    place, group = np.arange(len(symbols), dtype=np.int32), np.zeros(len(symbols), np.int32)
+    every = place.copy()
     for _ in range(length):
         read = symbols[place]
         deal = np.argsort(read, kind="stable")
@@ -150,10 +168,10 @@ def merge_transforms(transforms: list[np.ndarray], length: int) -> tuple[np.ndar
         shard[: len(ends)] = ends
         new = np.r_[True, (read[1:] != read[:-1]) | (group[1:] != group[:-1])]
         new[: len(ends) + 1] = True
-        group = np.cumsum(new[: len(symbols)]) - 1
-        place = np.empty(len(symbols), np.int64)
-        place[np.argsort(shard, kind="stable")] = np.arange(len(symbols))
-    return place, group
+        group = np.cumsum(new[: len(symbols)], dtype=np.int32)
+        for number, (offset, size) in enumerate(zip(offsets, sizes)):
+            place[shard == number] = every[offset : offset + size]
+    return place, group - 1
 
 
 def earlier_strings(pieces: list[bytes], owner: np.ndarray, length: int = LENGTH, shard_bytes: int = SHARD_BYTES) -> Iterator[tuple[int, int, int]]:
@@ -161,7 +179,7 @@ def earlier_strings(pieces: list[bytes], owner: np.ndarray, length: int = LENGTH
     sizes = np.array([len(p) + 1 for p in pieces])
     ends = np.cumsum(sizes)
     text = np.frombuffer(b"\0".join([p.replace(b"\0", b"\xff") for p in pieces]) + b"\0", np.uint8)
-    shards = max(1, min(255, -(-len(text) // shard_bytes)))
+    shards = max(2, min(16, -(-len(text) // shard_bytes)))
     cuts = [0, *sorted({int(ends[np.searchsorted(ends, len(text) * i // shards)]) for i in range(1, shards + 1)})]
     suffixes, transforms = [], []
     for a, b in zip(cuts, cuts[1:]):
@@ -184,17 +202,20 @@ def _cut_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = []
         for doc, twin, text, spans in zip(*(batch.column(c).to_pylist() for c in ("id", "twin", "text", "asked"))):
             raw = text.encode()
-            rows += [(s["anchor"], doc, twin, s["span"] >> 9, raw[s["span"] >> 9 :][: s["span"] >> 1 & 255]) for s in spans]
-        kinds = (pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.binary())
-        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows) if rows else [()] * 5, kinds)], ["anchor", "id", "twin", "start", "piece"])
+            rows += [(s["lane"], doc, twin, s["span"] >> 9, raw[s["span"] >> 9 :][: s["span"] >> 1 & 255]) for s in spans]
+        kinds = (pa.int32(), pa.int64(), pa.int32(), pa.int64(), pa.binary())
+        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows) if rows else [()] * 5, kinds)], ["lane", "id", "twin", "start", "piece"])
 
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     table = pa.Table.from_batches(batches) if (batches := list(batches)) else None
     if table is None or not len(table):
         return
-    owner, twin, start = (table.column(c).to_numpy() for c in ("id", "twin", "start"))
-    found = [(owner[i], twin[i], int(start[i] + at) << 9 | (n + LENGTH - 1) << 1) for i, at, n in earlier_strings(table.column("piece").to_pylist(), owner)]
+    lane, owner, twin, start = (table.column(c).to_numpy() for c in ("lane", "id", "twin", "start"))
+    pieces, found, order = table.column("piece").to_pylist(), [], np.argsort(lane, kind="stable")
+    for rows in np.split(order, runs(lane[order])[0][1:]):
+        strings = earlier_strings([pieces[r] for r in rows], owner[rows])
+        found += [(owner[r := rows[i]], twin[r], int(start[r] + at) << 9 | (n + LENGTH - 1) << 1) for i, at, n in strings]
     columns = zip(*found) if found else [()] * 3
     yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, (pa.int64(), pa.int32(), pa.int64()))], ["id", "twin", "span"])
 
@@ -202,10 +223,10 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def repeated_spans(texts: DataFrame) -> DataFrame:
     """(id, twin, span) of every stretch to remove; a span is start << 9 | length << 1."""
     buckets = postings.bucket_count(texts)
-    settled = _postings(texts, buckets).mapInArrow(_settle, "id long, twin int, span long, anchor long").checkpoint()
-    asked = settled.where("span % 2 = 1").groupBy("id", "twin").agg(F.collect_set(F.struct("anchor", "span")).alias("asked"))
-    pieces = texts.join(asked, ["id", "twin"]).mapInArrow(_cut_pieces, "anchor long, id long, twin int, start long, piece binary")
-    compared = pieces.repartition(buckets, "anchor").mapInArrow(_compare, "id long, twin int, span long")
+    settled = _postings(texts, buckets).mapInArrow(_settle, "id long, twin int, span long, lane int").checkpoint()
+    asked = settled.where("span % 2 = 1").groupBy("id", "twin").agg(F.collect_set(F.struct("lane", "span")).alias("asked"))
+    pieces = texts.join(asked, ["id", "twin"]).mapInArrow(_cut_pieces, "lane int, id long, twin int, start long, piece binary")
+    compared = pieces.repartition(buckets, "lane").mapInArrow(_compare, "id long, twin int, span long")
     return settled.where("span % 2 = 0").select("id", "twin", "span").unionByName(compared)
 
 

@@ -34,7 +34,7 @@ TOXIC_WORDS = 400
 CUT = 0.3
 #: One piece of the dictionary fewer saves three bytes or more.
 LEAST_SAVED = 3
-CACHED = 500_000
+CACHED = 250_000
 WORDS = re.compile(r"[^\W\d_]+")
 CODES = np.random.default_rng(5).integers(0, 256, (256, 4), dtype=np.uint8)
 
