@@ -21,7 +21,7 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bookdepth.operators.validation import CLEAN_COLUMNS, QUARANTINE_COLUMNS, with_validation
+from bookdepth.operators.validation import CLEAN_COLUMNS, QUARANTINE_COLUMNS, with_validation, saved_schema
 from bookdepth.session import run_folder
 from bookdepth.sources.tables import Tables
 
@@ -72,7 +72,7 @@ def order_log_ingest(spark: SparkSession, folder: str, out: str | None = None) -
 
 
 def read_table(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    return spark.read.option("basePath", path).parquet(path).select(*columns)
+    return spark.read.schema(saved_schema(columns)).option("basePath", path).parquet(path).select(*columns)
 
 
 # ---------------------------------------------------------------------------
@@ -140,9 +140,8 @@ class IncrementalLog:
         fs, p = self._fs(f"{self.root}/{name}")
         if not rounds or not fs.exists(p):
             return None
-        df = self.spark.read.option("basePath", f"{self.root}/{name}").parquet(f"{self.root}/{name}")
-        if "round" not in df.columns:
-            return None
+        reader = self.spark.read.schema(saved_schema(columns, "round")).option("basePath", f"{self.root}/{name}")
+        df = reader.parquet(f"{self.root}/{name}")
         return df.where(F.col("round").isin(rounds)).select(*columns)
 
     def clean(self) -> DataFrame | None:
@@ -152,21 +151,18 @@ class IncrementalLog:
         return self._committed("quarantine", QUARANTINE_COLUMNS)
 
     # -- one round ----------------------------------------------------------
-    def run_round(self, t: Tables, until_us: int | None = None, fail_before_commit: bool = False) -> int | None:
+    def run_round(self, t: Tables, until_us: int | None = None) -> int | None:
         """Merges feed rows received after the last commit (and up to
         ``until_us`` µs since the epoch, if given) into the log. Returns the
-        committed round number, or None when there was nothing new.
-
-        ``fail_before_commit`` stops after the data is written and before the
-        commit, as a crash would.
+        committed round number, or None when there was nothing new. A round
+        that stopped before its commit is not read and is written anew.
         """
         hwm = self.high_water_mark()
         raw = t.order_log()
-        rec = F.unix_micros(F.col("received_at"))
         if hwm is not None:
-            raw = raw.where(rec > hwm)
+            raw = raw.where(F.col("received_at") > F.timestamp_micros(F.lit(hwm)))
         if until_us is not None:
-            raw = raw.where(rec <= until_us)
+            raw = raw.where(F.col("received_at") <= F.timestamp_micros(F.lit(until_us)))
         batch = validated_records(t, raw)
         seen = [d for d in (self.clean(), self.quarantine()) if d is not None]
         if seen:
@@ -184,8 +180,6 @@ class IncrementalLog:
             f"{self.root}/quarantine/round={round_no}",
             mode="overwrite",
         )
-        if fail_before_commit:
-            return None
         self._commit(round_no, {"high_water_us": stats["mark"], "rows": stats["n"]})
         return round_no
 
@@ -206,18 +200,12 @@ def received_day_ends(t: Tables) -> list[int]:
 
 
 def order_log_incremental_ingest(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Replays the feed in daily rounds by ``received_at`` into an incremental
-    clean log, including a round stopped before its commit and a rerun, and
-    returns the committed clean log."""
+    """Merges the feed in daily rounds by ``received_at`` into an incremental
+    clean log and returns it."""
     root = out or run_folder(spark, "order-log-incremental")
     t = Tables(spark, folder)
     log = IncrementalLog(spark, root)
-    ends = received_day_ends(t)
-    for i, end in enumerate(ends):
-        if i == len(ends) // 2:
-            log.run_round(t, end, fail_before_commit=True)
+    for end in received_day_ends(t):
         log.run_round(t, end)
-        if i == 0:
-            log.run_round(t, end)
     log.run_round(t)
     return log.clean()

@@ -50,6 +50,36 @@ def spread_series(
     return spread_series_on(Tables(spark, folder).order_log(), Grid.of(start, end, freq_ms))
 
 
+def ticker_series(
+    spark: SparkSession, folder: str, tickers: list[str] | None = None,
+    start: str = NOON, end: str = ONE_PM, freq_ms: int = MINUTE_MS,
+) -> tuple[DataFrame, DataFrame]:
+    """Spread series and closing ladder of one ticker, a list or (None) all.
+
+    The log is filtered where it is read. Named tickers have a book on every
+    trading day, with null quotes where they have no events; codes match
+    exactly, and a code named twice counts once.
+    """
+    g, t = Grid.of(start, end, freq_ms), Tables(spark, folder)
+    log = t.order_log()
+    if tickers is None:
+        books = book.books_of(log)
+    else:
+        codes = sorted(set(tickers))
+        log = log.where(F.col("security_code").isin(codes))
+        days = t.trading_days().where(F.col("day_kind").isin("regular", "short"))
+        books = days.select(F.explode(F.lit(codes)).alias("security_code"), "session_date")
+        log = log.join(F.broadcast(days.select("session_date")), "session_date", "left_semi")
+    ev = grid.with_grid(events.order_events(log, 0, g.end_us), g)
+    series = grid.spread_series(ev, grid.with_grid(books, g), BOOK)
+    return series, book.price_ladder(book.live_orders(remainders_asof(log, g.end_us)))
+
+
+def ticker_spread_series(spark: SparkSession, folder: str, tickers: tuple[str, ...] = ("ZKVH", "IRFN", "ZZZZ")) -> DataFrame:
+    """The series of the named tickers, on every trading day."""
+    return ticker_series(spark, folder, list(tickers))[0]
+
+
 def spread_series_1s(spark: SparkSession, folder: str) -> DataFrame:
     """Every book's spread every second over two hours (7,201 samples each)."""
     return spread_series(spark, folder, NOON, TWO_PM, SECOND_MS)
