@@ -38,6 +38,8 @@ from bookdepth.schema import BUY, SELL
 
 GRID_COLUMNS = ["g_start", "g_end", "g_step", "g_n"]
 ORDER_TAIL = ["buysell", "order_no", "price"]
+#: Ticks are numbered and expanded in slices of at least this many, and a grid has at most SLICES of them.
+SLICE_TICKS, SLICES = 4096, 256
 
 
 @dataclass(frozen=True)
@@ -58,12 +60,6 @@ class Grid:
             raise ValueError("start is after end")
         return cls(s, e, int(freq_ms) * 1000)
 
-    @classmethod
-    def snapshot(cls, at: str | int) -> Grid:
-        """A one-instant grid; only tick 0 (and its clamped twin) exist."""
-        t = time_arg(at)
-        return cls(t, t, 1)
-
     @property
     def n(self) -> int:
         return max(1, -(-(self.end_us - self.start_us) // self.step_us))
@@ -182,88 +178,141 @@ def levels_on_grid(levels: DataFrame, key: list[str]) -> DataFrame:
     Rows grow with live levels times ticks, so use it for coarse grids or
     where that is the output itself (a ladder per tick).
     """
-    live = levels.where(F.col("depth") > 0)
-    return live.select(
-        *key,
-        "buysell",
-        "price",
-        "depth",
-        "orders",
-        *GRID_COLUMNS,
-        F.explode(F.sequence(F.col("k"), F.col("next_k") - 1)).alias("k"),
-    )
+    return each_tick(levels.where(F.col("depth") > 0), [*key, "buysell", "price", "depth", "orders", *GRID_COLUMNS])
 
 
 # ---------------------------------------------------------------------------
 # Quotes
 
 
-def _change_ticks(levels: DataFrame, series: DataFrame, key: list[str]) -> DataFrame:
-    """Ticks where a book changed, always with tick 0, numbered ``cidx`` 0.. per book."""
-    ticks = (
-        levels.select(*key, "k", *GRID_COLUMNS)
-        .unionByName(series.select(*key, F.lit(0).cast("bigint").alias("k"), *GRID_COLUMNS))
-        .distinct()
+def span_blocks(start: Column, stop: Column) -> Column:
+    """Array of (size, block): the power-of-two blocks that make up ``[start, stop)``.
+
+    Block ``b`` of size ``j`` holds the integers from ``b * 2**j`` up to
+    ``(b + 1) * 2**j``. A span of n integers needs at most ``2 log2(n)`` blocks.
+    """
+
+    def of_size(j: Column) -> Column:
+        one = F.call_function("shiftleft", F.lit(1).cast("bigint"), j)
+        first = F.call_function("shiftright", start + one - 1, j)
+        end = F.call_function("shiftright", stop, j)
+        return F.array(
+            F.when((first < end) & (first % 2 == 1), F.struct(j.alias("size"), first.alias("block"))),
+            F.when((first < end) & (end % 2 == 1), F.struct(j.alias("size"), (end - 1).alias("block"))),
+        )
+
+    sizes = F.sequence(F.lit(0), F.ceil(F.log2(stop - start)).cast("int"))
+    return F.array_compact(F.flatten(F.transform(sizes, of_size)))
+
+
+def _ranked(levels: DataFrame, series: DataFrame, key: list[str]) -> DataFrame:
+    """Level changes with ``rank``, the number of earlier change ticks of their
+    series, and ``ticks``, their total. Tick 0 of every series is added.
+
+    Ticks are numbered within slices of the grid and the slices' counts added
+    up afterwards, so a busy series spreads over many tasks.
+    """
+    first = series.select(*key, F.lit(0).cast("bigint").alias("k"), *GRID_COLUMNS)
+    width = F.greatest(F.lit(SLICE_TICKS), F.ceil((F.col("g_n") + 1) / SLICES))
+    rows = (
+        levels.select(*key, "buysell", "price", "depth", "orders", "k", *GRID_COLUMNS)
+        .unionByName(first, allowMissingColumns=True)
+        .withColumn("slice", F.floor(F.col("k") / width))
+        .withColumn("rank", F.dense_rank().over(Window.partitionBy(*key, "slice").orderBy("k")))
     )
-    w = Window.partitionBy(*key).orderBy("k")
-    return ticks.select(
+    whole = Window.partitionBy(*key)
+    earlier = whole.orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    slices = rows.groupBy(*key, "slice").agg(F.max("rank").alias("n")).select(
         *key,
-        "k",
-        *GRID_COLUMNS,
-        (F.row_number().over(w) - 1).cast("bigint").alias("cidx"),
-        F.coalesce(F.lead("k").over(w), F.col("g_n") + 1).alias("next_k"),
+        "slice",
+        F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"),
+        F.sum("n").over(whole).alias("ticks"),
     )
+    return rows.join(slices, [*key, "slice"]).withColumn("rank", F.col("before") + F.col("rank") - 1)
 
 
 def best_level_changes(levels: DataFrame, series: DataFrame, key: list[str]) -> DataFrame:
     """Best bid and ask levels of every series at each tick where its book changed.
 
-    Returns ``key``, ``k``, ``next_k`` and the grid columns, with ``b`` and
-    ``a`` structs of (price, volume, orders) for the best bid and ask; a struct
-    is NULL when its side is empty. Tick 0 is always present.
+    Returns ``key``, ``rank`` (0 for the series' first such tick, and so on),
+    ``k``, ``next_k`` and the grid columns, with ``b`` and ``a`` structs of
+    (price, volume, orders) for the best bid and ask; a struct is NULL when its
+    side is empty. Tick 0 is always present.
 
-    Each live span of a level is expanded over the change ticks it covers
-    (not over every grid tick), so the work is bounded by live levels times
-    changes rather than live levels times ticks.
+    A level is live over a span of change ticks. Each span is cut into
+    power-of-two blocks, the best level of every block is kept, and a tick takes
+    the best of the blocks around it. With n changes that is about n log n rows,
+    however many levels are live at once.
     """
-    ticks = _change_ticks(levels, series, key)
-    idx = ticks.select(*key, "k", "cidx")
-    span_rows = levels.join(idx, [*key, "k"])
-    lw = Window.partitionBy(*key, "buysell", "price").orderBy("k")
-    n_changes = ticks.groupBy(*key).agg(F.count(F.lit(1)).alias("n_changes"))
-    spans = (
-        span_rows.withColumn("next_cidx", F.lead("cidx").over(lw))
-        .where(F.col("depth") > 0)
-        .join(n_changes, key)
+    by_level = Window.partitionBy(*key, "buysell", "price").orderBy("k")
+    rank, level = F.col("rank"), F.struct("price", F.col("depth").alias("volume"), "orders")
+    stop = F.coalesce(F.lead("rank").over(by_level), F.col("ticks"))
+    point = lambda at, **k: F.struct(F.lit(0).alias("size"), at.alias("block"), *(
+        k.get(c, F.lit(None)).cast("bigint").alias(c) for c in ("k", "next_k")), F.lit(False).alias("live"))
+    span = F.transform(F.col("span"), lambda s: F.struct(
+        s["size"].alias("size"), s["block"].alias("block"), F.lit(None).cast("bigint").alias("k"),
+        F.lit(None).cast("bigint").alias("next_k"), F.lit(True).alias("live")))
+    marks = F.concat(F.array(point(rank, k=F.col("k")), point(rank - 1, next_k=F.col("k"))), span)
+    blocks = (
+        _ranked(levels, series, key)
+        .withColumn("stop", stop)
+        .withColumn("span", F.when(F.col("depth") > 0, span_blocks(rank, F.col("stop"))).otherwise(F.array()))
+        .select(*key, *GRID_COLUMNS, "buysell", level.alias("level"), F.explode(marks).alias("m"))
         .select(
-            *key,
-            "buysell",
-            F.struct(
-                F.col("price"),
-                F.col("depth").alias("volume"),
-                F.col("orders"),
-            ).alias("lvl"),
-            F.explode(
-                F.sequence(F.col("cidx"), F.coalesce(F.col("next_cidx"), F.col("n_changes")) - 1)
-            ).alias("cidx"),
+            *key, *GRID_COLUMNS, "m.*",
+            F.when(F.col("m.live") & (F.col("buysell") == BUY), F.col("level")).alias("b"),
+            F.when(F.col("m.live") & (F.col("buysell") == SELL), F.col("level")).alias("a"),
         )
     )
-    best = spans.groupBy(*key, "cidx").agg(
-        F.max(F.when(F.col("buysell") == BUY, F.col("lvl"))).alias("b"),
-        F.min(F.when(F.col("buysell") == SELL, F.col("lvl"))).alias("a"),
+    best = [F.max("k").alias("k"), F.max("next_k").alias("next_k"), F.max("b").alias("b"), F.min("a").alias("a")]
+    first = F.expr("shiftleft(block, size)")
+    ticks = F.sequence(first, F.expr("shiftleft(block + 1, size)") - 1)
+    return (
+        blocks.groupBy(*key, *GRID_COLUMNS, "size", "block")
+        .agg(*best)
+        .select(*key, *GRID_COLUMNS, "k", "next_k", "b", "a", F.explode(ticks).alias("rank"))
+        .groupBy(*key, *GRID_COLUMNS, "rank")
+        .agg(*best)
+        .where(F.col("k").isNotNull())
+        .withColumn("next_k", F.coalesce("next_k", F.col("g_n") + 1))
+    )
+
+
+def quote_moves(best: DataFrame, key: list[str]) -> DataFrame:
+    """Tick 0 of every series and the ticks where its bid or ask moved: key, k, bid, ask, spread.
+
+    Each quote meets the one before it by rank, so no series has to fit one task.
+    """
+    q = best.select(*key, *GRID_COLUMNS, "rank", F.struct("k", *quote_columns(F.col("b"), F.col("a"))).alias("q"))
+    pairs = F.array(
+        F.struct(F.col("rank").alias("at"), F.col("q").alias("now"), F.lit(None).alias("old")),
+        F.struct((F.col("rank") + 1).alias("at"), F.lit(None).alias("now"), F.col("q").alias("old")),
+    )
+    return (
+        q.select(*key, *GRID_COLUMNS, F.inline(pairs))
+        .groupBy(*key, *GRID_COLUMNS, "at")
+        .agg(F.max("now").alias("now"), F.max("old").alias("old"))
+        .where(
+            F.col("now").isNotNull()
+            & (F.col("old").isNull() | ~F.col("now.bid").eqNullSafe(F.col("old.bid")) | ~F.col("now.ask").eqNullSafe(F.col("old.ask")))
+        )
+        .select(*key, *GRID_COLUMNS, "now.*")
+    )
+
+
+def each_tick(spans: DataFrame, columns: list[str]) -> DataFrame:
+    """One row for each ``k`` of ``[k, next_k)``. Long spans are cut first, so no long array is built."""
+    parts = F.sequence(F.col("k"), F.col("next_k") - 1, F.lit(SLICE_TICKS).cast("bigint"))
+    rest = F.least(F.col("part") + SLICE_TICKS, F.col("next_k"))
+    return spans.select(*columns, "next_k", F.explode(parts).alias("part")).select(
+        *columns, F.explode(F.sequence(F.col("part"), rest - 1)).alias("k")
     )
-    return ticks.join(best, [*key, "cidx"], "left").drop("cidx")
 
 
 def expand_to_grid(sparse: DataFrame, key: list[str], values: list[str]) -> DataFrame:
     """Dense rows for ticks ``k .. next_k - 1`` of each change row, with
     ``tick_us``; quiet ticks repeat the last change, NULLs included."""
-    return sparse.select(
-        *key,
-        *values,
-        *GRID_COLUMNS,
-        F.explode(F.sequence(F.col("k"), F.col("next_k") - 1)).alias("k"),
-    ).withColumn("tick_us", tick_time())
+    return each_tick(sparse, [*key, *values, *GRID_COLUMNS]).withColumn("tick_us", tick_time())
 
 
 def quote_columns(b: Column, a: Column) -> list[Column]:

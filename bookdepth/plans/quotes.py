@@ -8,12 +8,12 @@ keep the rows where the best bid or ask actually moved.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bookdepth.functions.timeofday import time_arg
 from bookdepth.operators import grid
-from bookdepth.operators.grid import GRID_COLUMNS, Grid
+from bookdepth.operators.grid import Grid
 from bookdepth.plans.series import grid_inputs
 from bookdepth.schema import BOOK, US_PER_DAY
 from bookdepth.sources.tables import Tables
@@ -21,26 +21,17 @@ from bookdepth.sources.tables import Tables
 WHOLE_DAY = Grid(0, US_PER_DAY - 1, 1)
 
 
-def quote_changes_of(log: DataFrame) -> DataFrame:
-    """Per book, the initial empty quote (``t_us = 0``) and every later
-    instant where (bid, ask) changed, with the quote from then on."""
+def best_quotes(log: DataFrame) -> DataFrame:
+    """Per book, its best levels from ``k`` (microseconds of the day) until ``next_k``."""
     ev, books = grid_inputs(log, WHOLE_DAY)
     levels = grid.level_changes(grid.running_remainders(grid.order_tick_deltas(ev, BOOK), BOOK), BOOK)
-    best = grid.best_level_changes(levels, books, BOOK)
-    q = best.select(*BOOK, F.col("k").alias("t_us"), *GRID_COLUMNS, *grid.quote_columns(F.col("b"), F.col("a")))
-    w = Window.partitionBy(*BOOK).orderBy("t_us")
-    changed = (
-        (F.col("t_us") == 0)
-        | ~F.col("bid").eqNullSafe(F.lag("bid").over(w))
-        | ~F.col("ask").eqNullSafe(F.lag("ask").over(w))
-    )
-    return q.withColumn("changed", changed).where("changed").drop("changed", *GRID_COLUMNS)
+    return grid.best_level_changes(levels, books, BOOK)
 
 
 def quote_change_events(spark: SparkSession, folder: str) -> DataFrame:
     """Every instant at which a book's best bid or best ask changes."""
-    q = quote_changes_of(Tables(spark, folder).order_log())
-    return q.where(F.col("t_us") > 0).select(*BOOK, "t_us", "bid", "ask")
+    moves = grid.quote_moves(best_quotes(Tables(spark, folder).order_log()), BOOK)
+    return moves.where(F.col("k") > 0).select(*BOOK, F.col("k").alias("t_us"), "bid", "ask")
 
 
 def time_weighted_spread(
@@ -54,10 +45,8 @@ def time_weighted_spread(
     """
     s, e = time_arg(start), time_arg(end)
     log = Tables(spark, folder).order_log()
-    q = quote_changes_of(log)
-    w = Window.partitionBy(*BOOK).orderBy("t_us")
-    nxt = F.coalesce(F.lead("t_us").over(w), F.lit(US_PER_DAY))
-    seg = q.select(*BOOK, "spread", F.col("t_us").alias("t0"), nxt.alias("t1"))
+    spread = grid.quote_columns(F.col("b"), F.col("a"))[2]
+    seg = best_quotes(log).select(*BOOK, spread, F.col("k").alias("t0"), F.col("next_k").alias("t1"))
     length = (F.least(F.col("t1"), F.lit(e)) - F.greatest(F.col("t0"), F.lit(s))).cast("double")
     seg = seg.select(*BOOK, "spread", length.alias("len")).where((F.col("len") > 0) & F.col("spread").isNotNull())
     agg = seg.groupBy(*BOOK).agg(

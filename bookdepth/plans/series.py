@@ -110,22 +110,14 @@ def spread_series_changes(
     log = Tables(spark, folder).order_log()
     ev, books = grid_inputs(log, Grid.of(start, end, freq_ms))
     best = grid.best_level_changes(_levels(ev, BOOK), books, BOOK)
-    q = best.select(*BOOK, "k", *GRID_COLUMNS, *grid.quote_columns(F.col("b"), F.col("a")))
-    w = Window.partitionBy(*BOOK).orderBy("k")
-    prev_bid, prev_ask = F.lag("bid").over(w), F.lag("ask").over(w)
-    changed = (F.col("k") == 0) | ~F.col("bid").eqNullSafe(prev_bid) | ~F.col("ask").eqNullSafe(prev_ask)
-    return (
-        q.withColumn("changed", changed)
-        .where("changed")
-        .select(
-            *BOOK,
-            "k",
-            grid.tick_time().alias("tick_us"),
-            format_time_label(grid.tick_time()).alias("time"),
-            "bid",
-            "ask",
-            "spread",
-        )
+    return grid.quote_moves(best, BOOK).select(
+        *BOOK,
+        "k",
+        grid.tick_time().alias("tick_us"),
+        format_time_label(grid.tick_time()).alias("time"),
+        "bid",
+        "ask",
+        "spread",
     )
 
 
