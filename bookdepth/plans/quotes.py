@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bookdepth.functions.timeofday import time_arg
-from bookdepth.operators import grid
+from bookdepth.operators import book, grid
 from bookdepth.operators.grid import Grid
 from bookdepth.plans.series import grid_inputs
 from bookdepth.schema import BOOK, US_PER_DAY
@@ -21,11 +21,15 @@ from bookdepth.sources.tables import Tables
 WHOLE_DAY = Grid(0, US_PER_DAY - 1, 1)
 
 
+def level_spans(log: DataFrame) -> DataFrame:
+    """Every book's levels as they stood from ``k`` (microseconds of the day) until ``next_k``."""
+    ev, _ = grid_inputs(log, WHOLE_DAY)
+    return grid.level_changes(grid.running_remainders(grid.order_tick_deltas(ev, BOOK), BOOK), BOOK)
+
+
 def best_quotes(log: DataFrame) -> DataFrame:
     """Per book, its best levels from ``k`` (microseconds of the day) until ``next_k``."""
-    ev, books = grid_inputs(log, WHOLE_DAY)
-    levels = grid.level_changes(grid.running_remainders(grid.order_tick_deltas(ev, BOOK), BOOK), BOOK)
-    return grid.best_level_changes(levels, books, BOOK)
+    return grid.best_level_changes(level_spans(log), grid.with_grid(book.books_of(log), WHOLE_DAY), BOOK)
 
 
 def quote_change_events(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,24 +5,26 @@ step. It is a snapshot (one row at ``end``) when it has no start, no step or
 a zero step, and a series on its own grid otherwise. Requests are typed rows,
 never spliced into query text, and a single request is just a one-row table.
 
-Requests are joined to the log by book (the request table is small, so Spark
-broadcasts it when its measured size allows); from there each request is an
-independent series keyed by ``request_id``, with its grid carried as
-columns, through the same plan as every other series.
+Only the requested books are read. Each is built once, tick by tick, whatever
+the number of its requests: a request's ticks then look up the quote or the
+levels that stood at their time.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from bookdepth.functions.timeofday import parse_time_of_day
-from bookdepth.operators import book, events, grid
+from bookdepth.functions.timeofday import format_time_label, parse_time_of_day
+from bookdepth.operators import book, grid
 from bookdepth.operators.grid import GRID_COLUMNS
-from bookdepth.schema import BOOK, ORDER
+from bookdepth.plans import quotes
+from bookdepth.schema import BOOK
 from bookdepth.sources.tables import Tables
 
 KEY = ["request_id"]
+#: Quotes and ticks of a book meet in slices of the day this long (microseconds).
+SLICE_US = 300_000_000
 
 
 def parsed_requests(requests: DataFrame) -> DataFrame:
@@ -69,16 +71,44 @@ def accepted(requests: DataFrame) -> DataFrame:
     )
 
 
-def _request_events(log: DataFrame, reqs: DataFrame) -> DataFrame:
-    ev = events.order_events(log)
-    return ev.join(reqs.select(*KEY, *BOOK, *GRID_COLUMNS), BOOK).drop(*BOOK)
+def _requested(log: DataFrame, reqs: DataFrame) -> DataFrame:
+    return log.join(reqs.select(*BOOK).distinct(), BOOK, "left_semi")
+
+
+def quotes_at(best: DataFrame, ticks: DataFrame) -> DataFrame:
+    """``ticks`` (book, ``tick_us`` and more) with the bid, ask and spread standing at their time.
+
+    A quote that lasts over several slices of the day opens each of them, so
+    every slice is settled apart from the others.
+    """
+    first, last = F.floor(F.col("k") / SLICE_US), F.floor((F.col("next_k") - 1) / SLICE_US)
+    standing = best.select(
+        *BOOK,
+        F.struct(*grid.quote_columns(F.col("b"), F.col("a"))).alias("q"),
+        F.col("k").alias("since"),
+        F.explode(F.sequence(first, last)).alias("slice"),
+    ).select(*BOOK, "slice", "q", F.greatest("since", F.col("slice") * SLICE_US).alias("at"))
+    asked = ticks.select(
+        *BOOK, F.floor(F.col("tick_us") / SLICE_US).alias("slice"), F.col("tick_us").alias("at"),
+        F.struct(*(c for c in ticks.columns if c not in BOOK)).alias("tick"),
+    )
+    so_far = Window.partitionBy(*BOOK, "slice").orderBy("at", F.col("tick").isNotNull())
+    so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        standing.unionByName(asked, allowMissingColumns=True)
+        .withColumn("q", F.last("q", ignorenulls=True).over(so_far))
+        .where(F.col("tick").isNotNull())
+        .select(*BOOK, "tick.*", "q.*")
+    )
 
 
 def spread_report_of(log: DataFrame, requests: DataFrame) -> DataFrame:
     """Quotes for every accepted request at each of its ticks."""
     reqs = accepted(requests)
-    ev = _request_events(log, reqs)
-    return grid.spread_series(ev, reqs.select(*KEY, *GRID_COLUMNS), KEY)
+    spans = reqs.withColumns({"k": F.lit(0).cast("bigint"), "next_k": F.col("g_n") + 1})
+    ticks = grid.each_tick(spans, [*KEY, *BOOK, *GRID_COLUMNS]).select(*KEY, *BOOK, "k", grid.tick_time().alias("tick_us"))
+    found = quotes_at(quotes.best_quotes(_requested(log, reqs)), ticks)
+    return found.select(*KEY, "k", "tick_us", format_time_label("tick_us").alias("time"), "bid", "ask", "spread")
 
 
 def spread_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -88,16 +118,21 @@ def spread_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def spread_report_ladders_of(log: DataFrame, requests: DataFrame) -> DataFrame:
-    """The ladder of each accepted request's book at its end time."""
+    """The ladder of each accepted request's book at its end time.
+
+    The time a level stands unchanged is cut into power-of-two blocks; an end
+    time lies in one block of each size, so the two meet in an equality join.
+    """
     reqs = accepted(requests)
-    ev = events.order_events(log).join(reqs.select(*KEY, *BOOK, "end_us"), BOOK)
-    ev = ev.where((F.col("t_us") > 0) & (F.col("t_us") <= F.col("end_us")))
-    rem = (
-        ev.groupBy(*KEY, *ORDER)
-        .agg(F.sum("signed_volume").alias("remaining_volume"))
-        .where(F.col("remaining_volume") != 0)
+    levels = quotes.level_spans(_requested(log, reqs)).where(F.col("depth") > 0)
+    blocks = levels.select(
+        *BOOK, "buysell", "price", F.col("depth").alias("remaining_volume"),
+        F.inline(grid.span_blocks(F.col("k"), F.col("next_k"))),
     )
-    return book.price_ladder(book.live_orders(rem), KEY)
+    sizes = F.sequence(F.lit(0), F.lit(quotes.WHOLE_DAY.n.bit_length()))
+    ends = reqs.select(*KEY, *BOOK, "end_us", F.explode(sizes).alias("size"))
+    ends = ends.select(*KEY, *BOOK, "size", F.expr("shiftright(end_us, size)").alias("block"))
+    return book.price_ladder(blocks.join(ends, [*BOOK, "size", "block"]), KEY)
 
 
 def spread_report_ladders(spark: SparkSession, folder: str) -> DataFrame:
