@@ -322,10 +322,9 @@ def quote_columns(b: Column, a: Column) -> list[Column]:
     return [bid.alias("bid"), ask.alias("ask"), relative_spread(bid, ask).alias("spread")]
 
 
-def spread_series(events: DataFrame, series: DataFrame, key: list[str]) -> DataFrame:
-    """Spread of every series at every tick: key, k, tick_us, time, bid, ask, spread."""
-    levels = level_changes(running_remainders(order_tick_deltas(events, key), key), key)
-    best = best_level_changes(levels, series, key)
+def quote_series(deltas: DataFrame, series: DataFrame, key: list[str]) -> DataFrame:
+    """Quotes of every series at every tick, from its orders' changes per tick."""
+    best = best_level_changes(level_changes(running_remainders(deltas, key), key), series, key)
     dense = expand_to_grid(best, key, ["b", "a"])
     return dense.select(
         *key,
@@ -336,6 +335,11 @@ def spread_series(events: DataFrame, series: DataFrame, key: list[str]) -> DataF
     )
 
 
+def spread_series(events: DataFrame, series: DataFrame, key: list[str]) -> DataFrame:
+    """Spread of every series at every tick: key, k, tick_us, time, bid, ask, spread."""
+    return quote_series(order_tick_deltas(events, key), series, key)
+
+
 def top_of_book_series(events: DataFrame, series: DataFrame, key: list[str]) -> DataFrame:
     """Best bid and ask with their volumes and order counts at every tick."""
     levels = level_changes(running_remainders(order_tick_deltas(events, key), key), key)

@@ -11,7 +11,7 @@ from bookdepth.plans import ingest, series
 from bookdepth.schema import BOOK, ORDER, ORDER_LOG_SCHEMA
 from bookdepth.session import run_folder
 from bookdepth.sources.tables import Tables
-from bookdepth.streaming import order_stream
+from bookdepth.streaming import order_stream, spread_stream
 from conftest import table_folder
 
 DAY = dt.date(2031, 3, 3)
@@ -100,3 +100,20 @@ def test_ticker_series_equals_the_series_of_all(spark):
     closing = series.closing_book(spark, tables).where(F.col("security_code") == code).join(days.select("session_date"), "session_date", "left_semi").select(ladder.columns)
     assert closing.exceptAll(ladder).count() == 0 and ladder.exceptAll(closing).count() == 0
     assert set(BOOK) <= set(ladder.columns)
+
+
+def test_live_series_equals_the_series_of_records_on_time_after_a_restart(spark, folder):
+    log = Tables(spark, table_folder("sf0.001")).order_log()
+    halves = F.col("received_at") < F.lit("2031-03-06 12:30:00").cast("timestamp")
+    feed = order_stream.feed_stream(spark, f"{folder}/landing/*")
+    for i, part in enumerate((log.where(halves), log.where(~halves))):
+        part.coalesce(1).write.parquet(f"{folder}/landing/{i}")
+        spread_stream.spread_series_stream(feed, f"{folder}/live", f"{folder}/checkpoint")
+    # A record without an order, received long after all others, closes the last ticks.
+    write(spark, [record(None, "00:00:01", at(30, 12, 0), order=None, session=dt.date(2031, 3, 30))], f"{folder}/landing/2")
+    spread_stream.spread_series_stream(feed, f"{folder}/live", f"{folder}/checkpoint")
+    timely = order_stream.with_event_clock(log).where(order_stream.on_time()).select(*log.columns)
+    expected = series.spread_series_on(timely, spread_stream.SESSION)
+    found = spark.read.parquet(f"{folder}/live/series").select(*expected.columns)
+    assert found.count() == expected.count() > 0
+    assert found.exceptAll(expected).count() == 0
