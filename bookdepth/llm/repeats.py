@@ -131,20 +131,27 @@ def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def suffix_order(text: np.ndarray) -> np.ndarray:
     """Suffixes of strings that end in 0 each, sorted; of equal ones the first string's comes first."""
-    ends = np.flatnonzero(text == 0)
-    rank = text.astype(np.int64)
-    rank[ends] = np.arange(len(ends)) - len(ends)
-    width = 1
+    ends = text == 0
+    number = np.cumsum(ends) - ends
+    # The first five symbols settle most of the order; a string's end is followed by its number.
+    rank, open_, width = np.zeros(len(text), np.int64), np.ones(len(text), bool), 5
+    for i in range(width):
+        rank <<= 8
+        rank[: len(text) - i] += np.where(open_[: len(text) - i], text[i:], 0)
+        open_[: len(text) - i] &= text[i:] != 0
+    rank = rank << 23 | np.where(open_, 0, number)
+    order = np.argsort(rank, kind="stable")
+    new = np.r_[False, np.diff(rank[order]) != 0]
     while True:
-        ahead = np.full(len(text), -len(ends) - 1)
-        ahead[:-width] = rank[width:]
-        order = np.lexsort((ahead, rank)) if width == 1 else np.argsort(rank * (len(text) + 1) + np.maximum(ahead, 0), kind="stable")
-        new = np.r_[False, (rank[order][1:] != rank[order][:-1]) | (ahead[order][1:] != ahead[order][:-1])]
-        rank = np.empty(len(text), np.int64)
         rank[order] = np.cumsum(new)
-        width *= 2
         if rank[order[-1]] == len(text) - 1:
             return order
+        ahead = np.zeros(len(text), np.int64)
+        ahead[:-width] = rank[width:]
+        key = rank * len(text) + ahead
+        order = np.argsort(key, kind="stable")
+        new = np.r_[False, np.diff(key[order]) != 0]
+        width *= 2
 
 
 def merge_transforms(transforms: list[np.ndarray], length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -161,13 +168,16 @@ def merge_transforms(transforms: list[np.ndarray], length: int) -> tuple[np.ndar
     ends = np.repeat(np.arange(len(sizes), dtype=np.uint8), [int((t == 0).sum()) for t in transforms])
     place, group = np.arange(len(symbols), dtype=np.int32), np.zeros(len(symbols), np.int32)
     every = place.copy()
+    # Dealt out by symbol, suffixes of one first symbol take the same places in every round.
+    dealt = np.sort(symbols)
+    apart = np.r_[True, dealt[1:] != dealt[:-1]]
+    apart[: len(ends) + 1] = True
     for _ in range(length):
-        read = symbols[place]
-        deal = np.argsort(read, kind="stable")
-        shard, group, read = shard[deal], group[deal], read[deal]
+        deal = np.argsort(symbols[place], kind="stable")
+        shard, group = shard[deal], group[deal]
         shard[: len(ends)] = ends
-        new = np.r_[True, (read[1:] != read[:-1]) | (group[1:] != group[:-1])]
-        new[: len(ends) + 1] = True
+        new = apart.copy()
+        new[1:] |= group[1:] != group[:-1]
         group = np.cumsum(new[: len(symbols)], dtype=np.int32)
         for number, (offset, size) in enumerate(zip(offsets, sizes)):
             place[shard == number] = every[offset : offset + size]
