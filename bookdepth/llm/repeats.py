@@ -14,7 +14,9 @@ with a smaller doc_id. Three steps find these strings for all bytes:
    by refining their interleave: each round reads all transforms in the order
    so far and deals them out by symbol, which orders suffixes by one more byte.
    After ``LENGTH`` rounds, suffixes that were never told apart share as many
-   bytes. No suffix is compared or sorted again.
+   bytes. No suffix is compared or sorted again. Where very many documents
+   share a passage, its pieces are dealt to several merges; each hands on only
+   the first owner of every distinct string, and these meet by string.
 3. Texts lose the bytes found.
 """
 
@@ -38,6 +40,8 @@ REACH = (LENGTH - ANCHOR) // 2
 SHARD_BYTES = 1 << 15
 #: Parts of a bucket that are merged apart from each other, small enough for the processor's cache.
 LANES = 32
+#: Pieces that are merged at once; a lane with more is merged in parts.
+PART = 3000
 PLACE = np.uint64((1 << 28) - 1)
 ODD = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F)]
 LETTERS = np.random.default_rng(11).integers(0, 2**63, 256, dtype=np.uint64)
@@ -48,6 +52,20 @@ def _mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
+def _grams(raw: np.ndarray) -> np.ndarray:
+    """Hash of the ``ANCHOR`` bytes from each place."""
+    grams, width = LETTERS[raw], 1
+    for odd in ODD[:4]:
+        grams, width = grams[:-width] * odd + grams[width:], 2 * width
+    return grams
+
+
+def _whole(grams: np.ndarray, i: np.ndarray) -> np.ndarray:
+    """Hash of the ``LENGTH`` bytes from each place in ``i``."""
+    h = grams[i] * ODD[4] + grams[i + 16]
+    return _mix(h * ODD[3] + grams[i + 32] * ODD[2] + grams[i + LENGTH - ANCHOR])
+
+
 def anchored_pieces(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     """Pieces of the texts in ``raw``: (text number, start in it, length, and hashes).
 
@@ -59,9 +77,7 @@ def anchored_pieces(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, .
     n = len(raw) - LENGTH + 1
     if n < 1:
         return (np.zeros(0, np.int64),) * 3 + (np.zeros(0, np.uint64),) * 4
-    grams, width = LETTERS[raw], 1
-    for odd in ODD[:4]:
-        grams, width = grams[:-width] * odd + grams[width:], 2 * width
+    grams = _grams(raw)
     mixed = _mix(grams)
     least = (mixed & ~PLACE) | np.arange(len(mixed), dtype=np.uint64)
     span, width = LENGTH - ANCHOR + 1, 1
@@ -75,17 +91,13 @@ def anchored_pieces(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, .
     at = np.flatnonzero(first)
     last = np.flatnonzero(inside & np.r_[first[1:] | ~inside[1:], True])
 
-    def whole(i: np.ndarray) -> np.ndarray:
-        h = grams[i] * ODD[4] + grams[i + 16]
-        return _mix(h * ODD[3] + grams[i + 32] * ODD[2] + grams[i + LENGTH - ANCHOR])
-
     def wide(i: np.ndarray, there: np.ndarray) -> np.ndarray:
         i = np.where(there, i, 0)
         return np.where(there, _mix((grams[i] * ODD[4] + grams[i + ANCHOR]) * ODD[3] + grams[i + REACH]) | np.uint64(1 << 32), 0)
 
     size, anchor = last - at + LENGTH, least[at].astype(np.int64)
     before, behind = wide(anchor - REACH, at <= anchor - REACH), wide(anchor, last >= anchor - REACH)
-    return text[at], at - offsets[text[at]], size, mixed[anchor], _mix(whole(at) * ODD[0] + whole(last) + size.astype(np.uint64)), before, behind
+    return text[at], at - offsets[text[at]], size, mixed[anchor], _mix(_whole(grams, at) * ODD[0] + _whole(grams, last) + size.astype(np.uint64)), before, behind
 
 
 def _postings(texts: DataFrame, buckets: int) -> DataFrame:
@@ -126,7 +138,19 @@ def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     copied = p["ids"] > first
     keep = copied | _partly_shared(p["before"], p["piece"], p["ids"]) | _partly_shared(p["behind"], p["piece"], p["ids"])
     span = p["start"].astype(np.int64) << 9 | p["size"].astype(np.int64) << 1 | ~copied
-    yield pa.RecordBatch.from_arrays([pa.array(c[keep]) for c in (p["ids"], p["twins"], span, p["bucket"] * LANES + p["lane"])], ["id", "twin", "span", "lane"])
+    lane = p["bucket"] * LANES + p["lane"]
+    part = _parts(lane, keep & ~copied)
+    yield pa.RecordBatch.from_arrays([pa.array(c[keep]) for c in (p["ids"], p["twins"], span, lane, part)], ["id", "twin", "span", "lane", "part"])
+
+
+def _parts(lane: np.ndarray, asked: np.ndarray) -> np.ndarray:
+    """Part of its lane in which each piece is merged, from 1; 0 where the lane is merged as a whole."""
+    part, at = np.zeros(len(lane), np.int32), np.flatnonzero(asked)
+    at = at[np.argsort(lane[at], kind="stable")]
+    starts, of = runs(lane[at])
+    sizes = np.diff(np.r_[starts, len(at)])
+    part[at] = np.where(sizes[of] > PART, 1 + (np.arange(len(at)) - starts[of]) % -(-sizes[of] // PART), 0)
+    return part
 
 
 def suffix_order(text: np.ndarray) -> np.ndarray:
@@ -184,10 +208,9 @@ def merge_transforms(transforms: list[np.ndarray], length: int) -> tuple[np.ndar
     return place, group - 1
 
 
-def earlier_strings(pieces: list[bytes], owner: np.ndarray, length: int = LENGTH, shard_bytes: int = SHARD_BYTES) -> Iterator[tuple[int, int, int]]:
-    """Runs of strings in the pieces that a piece with a smaller owner has: (piece, first start, number)."""
-    sizes = np.array([len(p) + 1 for p in pieces])
-    ends = np.cumsum(sizes)
+def owned_strings(pieces: list[bytes], owner: np.ndarray, length: int = LENGTH, shard_bytes: int = SHARD_BYTES) -> tuple[np.ndarray, ...]:
+    """The pieces as one text, the end of each in it, and where strings start: those that a piece with a smaller owner has, and all others."""
+    ends = np.cumsum([len(p) + 1 for p in pieces])
     text = np.frombuffer(b"\0".join([p.replace(b"\0", b"\xff") for p in pieces]) + b"\0", np.uint8)
     shards = max(2, min(16, -(-len(text) // shard_bytes)))
     cuts = [0, *sorted({int(ends[np.searchsorted(ends, len(text) * i // shards)]) for i in range(1, shards + 1)})]
@@ -201,10 +224,21 @@ def earlier_strings(pieces: list[bytes], owner: np.ndarray, length: int = LENGTH
     suffix = np.concatenate(suffixes)[place]
     piece = np.searchsorted(ends, suffix, side="right")
     least = np.minimum.reduceat(owner[piece], np.flatnonzero(np.r_[True, np.diff(group) != 0]))
-    found = np.sort(suffix[least[group] < owner[piece]])
+    earlier = least[group] < owner[piece]
+    return text, ends, np.sort(suffix[earlier]), np.sort(suffix[~earlier & (suffix + length < ends[piece])])
+
+
+def string_runs(found: np.ndarray, ends: np.ndarray) -> Iterator[tuple[int, int, int]]:
+    """Runs of strings that start side by side: (piece, first start, number)."""
     for run in np.split(found, np.flatnonzero(np.diff(found) != 1) + 1) if len(found) else []:
         i = int(np.searchsorted(ends, run[0], side="right"))
-        yield i, int(run[0] - ends[i] + sizes[i]), len(run)
+        yield i, int(run[0] - (ends[i - 1] if i else 0)), len(run)
+
+
+def earlier_strings(pieces: list[bytes], owner: np.ndarray, length: int = LENGTH, shard_bytes: int = SHARD_BYTES) -> Iterator[tuple[int, int, int]]:
+    """Runs of strings in the pieces that a piece with a smaller owner has: (piece, first start, number)."""
+    _, ends, found, _ = owned_strings(pieces, owner, length, shard_bytes)
+    return string_runs(found, ends)
 
 
 def _cut_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -212,31 +246,59 @@ def _cut_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = []
         for doc, twin, text, spans in zip(*(batch.column(c).to_pylist() for c in ("id", "twin", "text", "asked"))):
             raw = text.encode()
-            rows += [(s["lane"], doc, twin, s["span"] >> 9, raw[s["span"] >> 9 :][: s["span"] >> 1 & 255]) for s in spans]
-        kinds = (pa.int32(), pa.int64(), pa.int32(), pa.int64(), pa.binary())
-        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows) if rows else [()] * 5, kinds)], ["lane", "id", "twin", "start", "piece"])
+            rows += [(s["lane"], s["part"], doc, twin, s["span"] >> 9, raw[s["span"] >> 9 :][: s["span"] >> 1 & 255]) for s in spans]
+        kinds = (pa.int32(), pa.int32(), pa.int64(), pa.int32(), pa.int64(), pa.binary())
+        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows) if rows else [()] * 6, kinds)], ["lane", "part", "id", "twin", "start", "piece"])
+
 
+def _compare(pieces: DataFrame, buckets: int) -> DataFrame:
+    """Spans that an earlier document has, with key 0, and strings that may be known in another part of their lane."""
 
-def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    table = pa.Table.from_batches(batches) if (batches := list(batches)) else None
-    if table is None or not len(table):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = pa.Table.from_batches(batches) if (batches := list(batches)) else None
+        if table is None or not len(table):
+            return
+        lane, part, owner, twin, start = (table.column(c).to_numpy() for c in ("lane", "part", "id", "twin", "start"))
+        pieces, merge = table.column("piece").to_pylist(), lane.astype(np.int64) << 32 | part
+        order, found = np.argsort(merge, kind="stable"), [np.zeros((0, 4), np.uint64)]
+        for rows in np.split(order, runs(merge[order])[0][1:]):
+            text, ends, earlier, first = owned_strings([pieces[r] for r in rows], owner[rows])
+            spans = [(rows[i], start[rows[i]] + at, n + LENGTH - 1, 0) for i, at, n in string_runs(earlier, ends)]
+            found.append(np.array(spans, np.uint64).reshape(-1, 4))
+            if part[rows[0]] and len(first):
+                i = np.searchsorted(ends, first, side="right")
+                at = start[rows[i]] + first - np.r_[0, ends][i]
+                found.append(np.stack([c.astype(np.uint64) for c in (rows[i], at, np.full(len(i), LENGTH), _whole(_grams(text), first) | np.uint64(1))], axis=1))
+        row, at, size, key = np.concatenate(found).T
+        by_row = np.argsort(row, kind="stable")
+        row, at, size, key = row[by_row].astype(np.int64), at[by_row].astype(np.uint32), size[by_row].astype(np.uint8), key[by_row]
+        bucket = np.where(key > 0, key >> np.uint64(1), (owner ^ twin)[row].astype(np.uint64)) % np.uint64(buckets)
+        yield postings.pack(bucket.astype(np.int32), row, owner, twin, {"start": at, "size": size, "key": key})
+
+    return pieces.repartition(buckets, "lane", "part").mapInArrow(run, postings.schema("start", "size", "key"))
+
+
+def _first_owners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Spans found before, and strings of which another part of the lane has an earlier owner."""
+    p = postings.unpack(batches, start=np.uint32, size=np.uint8, key=np.uint64)
+    if not len(p["key"]):
         return
-    lane, owner, twin, start = (table.column(c).to_numpy() for c in ("lane", "id", "twin", "start"))
-    pieces, found, order = table.column("piece").to_pylist(), [], np.argsort(lane, kind="stable")
-    for rows in np.split(order, runs(lane[order])[0][1:]):
-        strings = earlier_strings([pieces[r] for r in rows], owner[rows])
-        found += [(owner[r := rows[i]], twin[r], int(start[r] + at) << 9 | (n + LENGTH - 1) << 1) for i, at, n in strings]
-    columns = zip(*found) if found else [()] * 3
-    yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, (pa.int64(), pa.int32(), pa.int64()))], ["id", "twin", "span"])
+    order = np.argsort(p["key"], kind="stable")
+    starts, of = runs(p["key"][order])
+    first = np.empty(len(order), np.int64)
+    first[order] = np.minimum.reduceat(p["ids"][order], starts)[of]
+    gone = (p["key"] == 0) | (p["ids"] > first)
+    span = p["start"].astype(np.int64) << 9 | p["size"].astype(np.int64) << 1
+    yield pa.RecordBatch.from_arrays([pa.array(c[gone]) for c in (p["ids"], p["twins"], span)], ["id", "twin", "span"])
 
 
 def repeated_spans(texts: DataFrame) -> DataFrame:
     """(id, twin, span) of every stretch to remove; a span is start << 9 | length << 1."""
     buckets = postings.bucket_count(texts)
-    settled = _postings(texts, buckets).mapInArrow(_settle, "id long, twin int, span long, lane int").checkpoint()
-    asked = settled.where("span % 2 = 1").groupBy("id", "twin").agg(F.collect_set(F.struct("lane", "span")).alias("asked"))
-    pieces = texts.join(asked, ["id", "twin"]).mapInArrow(_cut_pieces, "lane int, id long, twin int, start long, piece binary")
-    compared = pieces.repartition(buckets, "lane").mapInArrow(_compare, "id long, twin int, span long")
+    settled = _postings(texts, buckets).mapInArrow(_settle, "id long, twin int, span long, lane int, part int").checkpoint()
+    asked = settled.where("span % 2 = 1").groupBy("id", "twin").agg(F.collect_set(F.struct("lane", "part", "span")).alias("asked"))
+    pieces = texts.join(asked, ["id", "twin"]).mapInArrow(_cut_pieces, "lane int, part int, id long, twin int, start long, piece binary")
+    compared = _compare(pieces, buckets).repartition(buckets, "bucket").mapInArrow(_first_owners, "id long, twin int, span long")
     return settled.where("span % 2 = 0").select("id", "twin", "span").unionByName(compared)
 
 

@@ -100,6 +100,24 @@ def test_repeated_passages(spark):
     assert cut.where("doc_id = 101").first().text == "" and cut.where("doc_id = 102").first().text is None
 
 
+def test_a_passage_of_many_documents_is_merged_in_parts(spark, monkeypatch):
+    rnd = random.Random(3)
+    passage = "".join(rnd.choices("abcdefgh ", k=90))
+    rows = [(i, "".join(rnd.choices("ijklmnop ", k=60)) + passage[i % 5 :] + "".join(rnd.choices("ijklmnop ", k=60)), "s") for i in range(400)]
+    found = lambda: sorted_rows(repeats.passage_summaries(frame(spark, rows)))
+    whole, merge = found(), repeats.owned_strings
+    monkeypatch.setattr(repeats, "PART", 16)
+
+    def bounded(pieces, *rest):
+        assert len(pieces) <= 16
+        return merge(pieces, *rest)
+
+    monkeypatch.setattr(repeats, "owned_strings", bounded)
+    assert found() == whole and sum(r[2] for r in whole) >= 399 * 86
+    lane = np.repeat([4, 9], [40, 10])
+    assert np.bincount(repeats._parts(lane, np.ones(50, bool))).tolist() == [10, 14, 13, 13]
+
+
 def test_merged_transforms_find_all_earlier_strings():
     rnd = np.random.default_rng(0)
     for _ in range(40):
