@@ -7,6 +7,10 @@ words. Any window holds exactly one whole block of its own text, so a repeated
 window always has a block that a probe hits. Hits are then extended: of the
 windows that hold a block hit, those are kept whose whole word sequence is
 found again, and their union is the maximal repeat.
+
+A task settles what repeats within its own texts, and hands on one place of each
+key. So the places that meet by key grow with the tasks, not with the documents
+that share a phrase.
 """
 
 from __future__ import annotations
@@ -71,6 +75,15 @@ def _rolling(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray, np.ndarra
         yield row, words, np.repeat(np.arange(len(sizes)), sizes), np.arange(len(words)) - np.repeat(starts[:-1], sizes)
 
 
+def _met(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One place of each key, in order, and for every place whether another has its key."""
+    order = np.argsort(keys, kind="stable")
+    starts, of = runs(keys[order])
+    again = np.empty(len(keys), bool)
+    again[order] = (np.diff(np.r_[starts, len(order)]) > 1)[of]
+    return np.sort(order[starts]), again
+
+
 def _probes(texts: DataFrame, buckets: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -81,17 +94,22 @@ def _probes(texts: DataFrame, buckets: int) -> DataFrame:
                 found.append((text[:n][inside] + row, place[:n][inside].astype(np.uint32), sequences(words, BLOCK)[:n][inside]))
             if found:
                 doc, place, key = map(np.concatenate, zip(*found))
-                values = {"place": place, "key": (key >> np.uint64(32)).astype(np.uint32)}
-                yield postings.pack((key % np.uint64(buckets)).astype(np.int32), doc, id_array(batch, "id"), batch.column("twin").to_numpy(), values)
+                ids, twins = id_array(batch, "id"), batch.column("twin").to_numpy()
+                one, again = _met(key)
+                values = {"place": place[one], "key": np.maximum(key[one] >> np.uint64(32), 1).astype(np.uint32)}
+                yield postings.pack((key[one] % np.uint64(buckets)).astype(np.int32), doc[one], ids, twins, values)
+                hit = np.flatnonzero(again & (place % BLOCK == 0))
+                values = {"place": place[hit], "key": np.zeros(len(hit), np.uint32)}
+                yield postings.pack(((ids ^ twins)[doc[hit]] % buckets).astype(np.int32), doc[hit], ids, twins, values)
 
     return texts.mapInArrow(run, postings.schema("place", "key")).repartition(buckets, "bucket")
 
 
 def _hits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Reference blocks whose words a probe elsewhere has too."""
+    """Reference blocks whose words a probe elsewhere has too; key 0 is of those found before."""
     p = postings.unpack(batches, place=np.uint32, key=np.uint32)
     keys = np.sort(p["key"])
-    again = np.unique(keys[1:][keys[1:] == keys[:-1]])
+    again = np.unique(np.r_[keys[:1][keys[:1] == 0], keys[1:][keys[1:] == keys[:-1]]])
     blocks = np.flatnonzero(p["place"] % BLOCK == 0)
     if len(again):
         at = np.searchsorted(again, p["key"][blocks]).clip(max=len(again) - 1)
@@ -124,23 +142,38 @@ def _windows(texts: DataFrame, buckets: int) -> DataFrame:
                 found.append((text[keep] + row, place[keep].astype(np.uint32), sequences(words, WINDOW)[keep], least[keep]))
             if found:
                 doc, place, key, least = map(np.concatenate, zip(*found))
-                values = {"place": place, "key": key}
-                yield postings.pack((least % np.uint64(buckets)).astype(np.int32), doc, id_array(batch, "id"), batch.column("twin").to_numpy(), values)
+                ids, twins = id_array(batch, "id"), batch.column("twin").to_numpy()
+                one, again = _met(key)
+                values = {"place": place[one], "key": key[one], "number": np.zeros(len(one), np.uint32)}
+                yield postings.pack((least[one] % np.uint64(buckets)).astype(np.int32), doc[one], ids, twins, values)
+                at = np.flatnonzero(again)
+                start, number = _side_by_side(place[at], doc[at])
+                at = at[start]
+                values = {"place": place[at], "key": np.zeros(len(at), np.uint64), "number": number.astype(np.uint32)}
+                yield postings.pack(((ids ^ twins)[doc[at]] % buckets).astype(np.int32), doc[at], ids, twins, values)
 
-    return texts.mapInArrow(run, postings.schema("place", "key")).repartition(buckets, "bucket")
+    return texts.mapInArrow(run, postings.schema("place", "key", "number")).repartition(buckets, "bucket")
+
+
+def _side_by_side(place: np.ndarray, *text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where runs of neighbouring places of one text start, and their lengths."""
+    new = np.ones(len(place), bool)
+    new[1:] = np.diff(place.astype(np.int64)) != 1
+    for column in text:
+        new[1:] |= column[1:] != column[:-1]
+    start = np.flatnonzero(new)
+    return start, np.diff(np.r_[start, len(place)])
 
 
 def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Runs of windows that occur more than once; a span is first window << 32 | number."""
-    p = postings.unpack(batches, place=np.uint32, key=np.uint64)
-    order = np.argsort(p["key"], kind="stable")
-    starts, of = runs(p["key"][order])
-    often = np.diff(np.r_[starts, len(order)]) > 1
-    at = np.sort(order[often[of]]) if len(order) else order
-    doc, twin, place = p["ids"][at], p["twins"][at], p["place"][at].astype(np.int64)
-    new = np.flatnonzero(np.r_[True, (np.diff(doc) != 0) | (np.diff(twin) != 0) | (np.diff(place) != 1)]) if len(at) else at
-    span = place[new] << 32 | np.diff(np.r_[new, len(at)])
-    yield pa.RecordBatch.from_arrays([pa.array(doc[new]), pa.array(twin[new]), pa.array(span)], ["id", "twin", "span"])
+    p = postings.unpack(batches, place=np.uint32, key=np.uint64, number=np.uint32)
+    found, asked = np.flatnonzero(p["number"]), np.flatnonzero(p["number"] == 0)
+    at = asked[_met(p["key"][asked])[1]]
+    start, number = _side_by_side(p["place"][at], p["ids"][at], p["twins"][at])
+    at, number = np.r_[found, at[start]], np.r_[p["number"][found].astype(np.int64), number]
+    span = p["place"][at].astype(np.int64) << 32 | number
+    yield pa.RecordBatch.from_arrays([pa.array(p["ids"][at]), pa.array(p["twins"][at]), pa.array(span)], ["id", "twin", "span"])
 
 
 def repeated_windows(texts: DataFrame) -> DataFrame:

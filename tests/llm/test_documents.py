@@ -147,6 +147,23 @@ def test_repeated_phrases(spark):
     assert sorted_rows(phrases.phrase_summaries(frame(spark, rows))) == sorted(want, key=repr)
 
 
+def test_places_of_a_common_phrase_do_not_meet_by_key(spark):
+    phrase = " ".join(f"w{i}" for i in range(60))
+    docs = frame(spark, [(i, f"a{i} b{i} {phrase} c{i}", "s") for i in range(500)]).coalesce(1)
+    keyed = phrases.postings.keyed(docs)
+
+    def most(packed, *values):
+        """Places of the key that has most of them; those settled before have key 0 and are spread by text."""
+        names = dict(zip(("place", "key", "number"), values))
+        p = phrases.postings.unpack(iter(packed.toArrow().to_batches()), **names)
+        return np.unique(p["key"][p["key"] > 0], return_counts=True)[1].max()
+
+    assert most(phrases._probes(keyed, 8), np.uint32, np.uint32) <= 2
+    every = keyed.selectExpr("*", "array(0L, 18L, 36L) spans")
+    assert most(phrases._windows(every, 8), np.uint32, np.uint64, np.uint32) <= 2
+    assert {r.n_removed for r in phrases.phrase_summaries(docs.repartition(7)).collect()} == {60}
+
+
 def test_mixture_meets_its_targets(spark):
     rows = [(i, "w " * (1 + i * 7 % 23), f"s{i % 5}" if i % 5 else None) for i in range(3000)] + texts()
     docs = frame(spark, rows)
