@@ -50,15 +50,19 @@ def fingerprint(text: str | bytes | None, shingle: int = 3) -> int:
 
 
 def with_fingerprints(docs: DataFrame, shingle: int = 3) -> DataFrame:
-    """(doc_id, fingerprint as a signed long) of every document."""
+    """(doc_id, text_hash, fingerprint as a signed long) of every document."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             prints = np.array([fingerprint(t.as_py(), shingle) for t in batch.column("text")], np.uint64)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(prints.view(np.int64))], ["doc_id", "fingerprint"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("text_hash"), pa.array(prints.view(np.int64))], ["doc_id", "text_hash", "fingerprint"])
 
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    return docs.mapInArrow(run, "doc_id long, fingerprint long")
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), _text_hash("text").alias("text_hash"))
+    return docs.mapInArrow(run, "doc_id long, text_hash long, fingerprint long")
+
+
+def _text_hash(text: str) -> F.Column:
+    return F.xxhash64(F.col(text).cast("string"))
 
 
 def _counts() -> list[F.Column]:
@@ -122,6 +126,16 @@ def fingerprint_links(prints: DataFrame, radius: int = 2) -> DataFrame:
     return pairs.join(x, "a_tile").join(y, "b_tile").select("x", "y").mapInArrow(compare, "a long, b long")
 
 
+def _grouped(docs: DataFrame, shingle: int, radius: int) -> DataFrame:
+    """Fingerprints of all documents with their component, and the smallest doc_id in it as component_id."""
+    prints = with_fingerprints(docs, shingle).checkpoint()
+    firsts = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")).checkpoint()
+    parts = connected_components(fingerprint_links(firsts, radius)).withColumnRenamed("node", "fingerprint")
+    groups = firsts.join(parts, "fingerprint", "left").select("fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("component"))
+    names = groups.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    return prints.join(groups.join(names, "component").select("fingerprint", "component", "component_id"), "fingerprint")
+
+
 def near_duplicate_groups(docs: DataFrame, shingle: int = 3, radius: int = 2) -> DataFrame:
     """The group of near-duplicates of every document.
 
@@ -132,13 +146,7 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 3, radius: int = 2) ->
     were given; rows without doc_id belong to groups but never name one (a
     group of only such rows has a null component_id). Other columns are unused.
     """
-    prints = with_fingerprints(docs, shingle).checkpoint()
-    firsts = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")).checkpoint()
-    parts = connected_components(fingerprint_links(firsts, radius)).withColumnRenamed("node", "fingerprint")
-    groups = firsts.join(parts, "fingerprint", "left").select("fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("component"))
-    names = groups.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    groups = groups.join(names, "component").select("fingerprint", "component_id")
-    return prints.join(groups, "fingerprint").select(
+    return _grouped(docs, shingle, radius).select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
     )
 
@@ -146,15 +154,16 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 3, radius: int = 2) ->
 def first_of_each_group(docs: DataFrame, shingle: int = 3, radius: int = 2) -> DataFrame:
     """One document of each near-duplicate group, with all its columns.
 
-    It is the one with the smallest doc_id. Of rows that repeat this doc_id,
-    the one with the smallest text hash stays. Rows without doc_id can't be
-    told apart and all stay.
+    It is the one with the smallest doc_id. Of rows in the group that repeat
+    this doc_id, the one with the smallest text hash stays. Different texts with
+    one doc_id are in groups of their own, and each group keeps its document.
+    Rows without doc_id can't be told apart and all stay.
     """
-    groups = near_duplicate_groups(docs, shingle, radius)
-    kept = groups.where("doc_id = component_id").select(F.col("doc_id").alias("kept_id")).distinct()
+    firsts = _grouped(docs, shingle, radius).where("doc_id = component_id")
+    kept = firsts.groupBy("component").agg(F.min("doc_id").alias("kept_id"), F.min("text_hash").alias("kept_hash"))
     rows = docs.select(F.struct("*").alias("doc"))
-    known = rows.join(kept, F.col("doc.doc_id") == F.col("kept_id"), "left_semi")
-    single = known.groupBy("doc.doc_id").agg(F.min_by("doc", F.xxhash64("doc.text")).alias("doc"))
+    known = rows.join(kept, (F.col("doc.doc_id") == F.col("kept_id")) & (_text_hash("doc.text") == F.col("kept_hash")), "left_semi")
+    single = known.groupBy("doc.doc_id", _text_hash("doc.text")).agg(F.any_value("doc").alias("doc"))
     return single.select("doc.*").unionByName(rows.where("doc.doc_id is null").select("doc.*"))
 
 

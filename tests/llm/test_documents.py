@@ -66,7 +66,13 @@ def test_near_duplicate_groups(spark):
     assert sorted_rows(simhash.near_duplicate_groups(frame(spark, rows))) == want
     kept = simhash.first_of_each_group(frame(spark, rows))
     assert kept.columns == frame(spark, []).columns
-    assert sorted(r.doc_id for r in kept.collect() if r.doc_id is not None) == sorted(set(least.values()))
+    assert sorted(r.doc_id for r in kept.collect() if r.doc_id is not None) == sorted(least.values())
+
+
+def test_texts_that_share_a_doc_id_are_all_kept(spark):
+    copied, other = "one two three four five six", "seven eight nine ten eleven twelve"
+    kept = simhash.first_of_each_group(frame(spark, [(1, copied, "s"), (2, copied, "s"), (2, other, "s"), (2, other, "s"), (3, other, "s"), (2, "a b c", "s")]))
+    assert sorted((r.doc_id, r.text) for r in kept.collect()) == [(1, copied), (2, "a b c"), (2, other)]
 
 
 def test_compared_tiles_connect_all_links():
