@@ -15,7 +15,6 @@ that share a phrase.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -194,25 +193,41 @@ def kept_words(text: str, spans: list[int] | None) -> tuple[int, list[bytes]]:
     return len(words), [w for w, g in zip(words, gone.tolist()) if not g]
 
 
-def _summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        rows = []
-        for text, spans in zip(batch.column("text").to_pylist(), batch.column("spans").to_pylist()):
-            n, kept = kept_words(text, spans)
-            rows.append((n, n - len(kept), hashlib.sha256(b" ".join(kept)).hexdigest()))
-        columns = [pa.array(c, k) for c, k in zip(zip(*rows) if rows else [()] * 3, (pa.int64(), pa.int64(), pa.string()))]
-        yield pa.RecordBatch.from_arrays([batch.column("id"), *columns], ["id", "n_words", "n_removed", "kept_sha256"])
+def _kept(docs: DataFrame) -> DataFrame:
+    """Other columns of the documents as ``doc``, their numbers of words and of kept words, and the text of these."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for text, spans in zip(batch.column("text").to_pylist(), batch.column("spans").to_pylist()):
+                n, kept = kept_words(text, spans)
+                rows.append((n, len(kept), b" ".join(kept).decode()))
+            columns = [pa.array(c, k) for c, k in zip(zip(*rows) if rows else [()] * 3, (pa.int64(), pa.int64(), pa.string()))]
+            yield pa.RecordBatch.from_arrays([batch.column("doc"), *columns], ["doc", "n_words", "n_kept", "kept"])
+
+    rest = F.struct(F.struct("*").dropFields("text").alias("rest"), F.col("text").isNull().alias("none"))
+    texts = docs.select(rest.alias("doc"), *postings.key_columns())
+    found = postings.with_spans(texts, repeated_windows(postings.keyed(docs))).select("doc", "text", "spans")
+    return found.mapInArrow(cut, f"doc {found.schema['doc'].dataType.simpleString()}, n_words long, n_kept long, kept string")
+
+
+def without_repeats(docs: DataFrame) -> DataFrame:
+    """The documents with all their columns, their texts without repeated word sequences.
+
+    The words kept have one blank between them. Null texts stay null.
+    """
+    text = F.when(~F.col("doc.none"), F.col("kept")).alias("text")
+    return _kept(docs).select(*(text if c == "text" else F.col("doc.rest")[c].alias(c) for c in docs.columns))
 
 
 def phrase_summaries(docs: DataFrame) -> DataFrame:
-    """Per document: its words, those in repeated sequences, and a hash of the words kept.
+    """Per document: its words, those in repeated sequences, and a hash of the text kept.
 
     Null and empty texts have no words. A document given twice repeats itself.
     """
-    texts = postings.keyed(docs)
-    found = postings.with_spans(texts, repeated_windows(texts)).select("id", "text", "spans")
-    found = found.mapInArrow(_summaries, "id long, n_words long, n_removed long, kept_sha256 string")
-    return found.select(postings.doc_id(), "n_words", "n_removed", "kept_sha256")
+    removed = (F.col("n_words") - F.col("n_kept")).alias("n_removed")
+    found = _kept(docs.select("doc_id", "text"))
+    return found.select(F.col("doc.rest.doc_id").cast("long").alias("doc_id"), "n_words", removed, F.sha2("kept", 256).alias("kept_sha256"))
 
 
 def repeated_phrases(spark: SparkSession, folder: str) -> DataFrame:

@@ -142,7 +142,7 @@ def test_repeated_phrases(spark):
     rows = texts(1)
     words = [(i, (t or "").encode().split()) for i, t, _ in rows]
     seen = Counter(tuple(w[k : k + 35]) for _, w in words for k in range(len(w) - 34))
-    want = []
+    want, left = [], []
     for i, w in words:
         gone = [False] * len(w)
         for k in range(len(w) - 34):
@@ -150,7 +150,12 @@ def test_repeated_phrases(spark):
                 gone[k : k + 35] = [True] * 35
         kept = b" ".join(x for x, g in zip(w, gone) if not g)
         want.append((i, len(w), sum(gone), hashlib.sha256(kept).hexdigest()))
-    assert sorted_rows(phrases.phrase_summaries(frame(spark, rows))) == sorted(want, key=repr)
+        left.append((i, kept.decode()))
+    docs = frame(spark, rows)
+    assert sorted_rows(phrases.phrase_summaries(docs)) == sorted(want, key=repr)
+    cut = phrases.without_repeats(docs)
+    assert cut.columns == docs.columns and cut.where("doc_id = 102").first().text is None
+    assert sorted_rows(cut.selectExpr("doc_id", "coalesce(text, '')")) == sorted(left, key=repr)
 
 
 def test_places_of_a_common_phrase_do_not_meet_by_key(spark):
