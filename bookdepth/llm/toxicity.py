@@ -34,6 +34,7 @@ TOXIC_WORDS = 400
 CUT = 0.3
 #: One piece of the dictionary fewer saves three bytes or more.
 LEAST_SAVED = 3
+THRESHOLDS = range(LEAST_SAVED, LEAST_SAVED + 10)
 CACHED = 250_000
 WORDS = re.compile(r"[^\W\d_]+")
 CODES = np.random.default_rng(5).integers(0, 256, (256, 4), dtype=np.uint8)
@@ -48,12 +49,14 @@ def spread(words: Iterable[str]) -> bytes:
     return CODES[np.frombuffer(" ".join(["", *words, ""]).encode(), np.uint8)].tobytes()
 
 
-def train_dictionaries(toxic: list[set[str]], ordinary: list[set[str]]) -> tuple[bytes, bytes]:
-    """Contents of the ordinary and the toxic dictionary; what is met most often comes last, where it is cheapest."""
-    bad, good = (Counter(w for words in side for w in words) for side in (toxic, ordinary))
-    ratio = {w: n / len(toxic) / ((good[w] + 0.5) / max(1, len(ordinary))) for w, n in bad.items() if n >= 2}
+def train_dictionaries(bad: dict[str, int], good: dict[str, int], toxic: int, ordinary: int) -> tuple[bytes, bytes]:
+    """Contents of the ordinary and the toxic dictionary; what is met most often comes last, where it is cheapest.
+
+    ``bad`` and ``good`` tell how many of the ``toxic`` and ``ordinary`` documents have a word.
+    """
+    ratio = {w: n / toxic / ((good.get(w, 0) + 0.5) / max(1, ordinary)) for w, n in bad.items() if n >= 2}
     telling = sorted((w for w, r in ratio.items() if r >= 4), key=lambda w: (-bad[w] * np.log(ratio[w]), w))[:TOXIC_WORDS]
-    common = sorted(good, key=lambda w: (-good[w], w))[:ORDINARY_WORDS]
+    common = sorted((w for w, n in good.items() if n), key=lambda w: (-good[w], w))[:ORDINARY_WORDS]
     return spread(reversed(common)), spread(reversed(telling))
 
 
@@ -101,17 +104,16 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(odds, -50, 50)))
 
 
-def calibrate(model: ToxicityModel, saved: list[np.ndarray], labels: np.ndarray, share_toxic: float) -> ToxicityModel:
+def calibrate(model: ToxicityModel, words: np.ndarray, evidence: np.ndarray, labels: np.ndarray, share_toxic: float) -> ToxicityModel:
     """Sets the threshold and rates that predict labels best.
 
     That is, with the least cross-entropy when the documents are weighted as if
-    ``share_toxic`` of them were toxic, as among all labelled ones.
+    ``share_toxic`` of them were toxic, as among all labelled ones. ``evidence``
+    has a row per document: its windows that save as much as each of ``THRESHOLDS``.
     """
-    words = np.array([len(s) for s in saved])
     weight = np.where(labels == 1, share_toxic / max(1, labels.sum()), (1 - share_toxic) / max(1, (labels == 0).sum()))
     best, least = model, np.inf
-    for threshold in range(LEAST_SAVED, LEAST_SAVED + 10):
-        hits = np.array([int((s >= threshold).sum()) for s in saved])
+    for threshold, hits in zip(THRESHOLDS, evidence.T):
         share = (hits + 0.01) / (words + 1)
         rates = [float(np.median(share[(labels == 1) & (hits > 0)])) if ((labels == 1) & (hits > 0)).any() else 0.02]
         rates.append(float((hits[labels == 0].sum() + 1) / (words[labels == 0].sum() + 1000)))
@@ -126,24 +128,57 @@ def calibrate(model: ToxicityModel, saved: list[np.ndarray], labels: np.ndarray,
     return best
 
 
+def _word_counts(rows: DataFrame) -> DataFrame:
+    """(word, bad, good): how many toxic and how many other documents have it."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sides = Counter(), Counter()
+            for text, toxic in zip(batch.column("text"), batch.column("toxic").to_pylist()):
+                sides[1 - toxic].update(set(windows(text.as_py())))
+            words = list(sides[0] | sides[1])
+            counts = [pa.array([side[w] for w in words], pa.int64()) for side in sides]
+            yield pa.RecordBatch.from_arrays([pa.array(words, pa.string()), *counts], ["word", "bad", "good"])
+
+    return rows.mapInArrow(run, "word string, bad long, good long").groupBy("word").agg(F.sum("bad").alias("bad"), F.sum("good").alias("good"))
+
+
+def _evidence(rows: DataFrame, model: ToxicityModel) -> DataFrame:
+    """(toxic, words, hits): a document's windows, and how many of them save as much as each threshold."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        distance = model.distance()
+        for batch in batches:
+            saved = [np.array([distance[w] for w in windows(text.as_py())], int) for text in batch.column("text")]
+            hits = pa.array([[int((s >= t).sum()) for t in THRESHOLDS] for s in saved], pa.list_(pa.int64()))
+            yield pa.RecordBatch.from_arrays([batch.column("toxic"), pa.array([len(s) for s in saved], pa.int64()), hits], ["toxic", "words", "hits"])
+
+    return rows.mapInArrow(run, "toxic int, words long, hits array<long>")
+
+
 def train(docs: DataFrame, labels: DataFrame, per_label: int = PER_LABEL) -> ToxicityModel | None:
     """Learns from about ``per_label`` labelled documents of each kind; None without toxic ones.
 
     Two thirds of them make the dictionaries, the rest calibrates. A document
-    with contradicting labels counts as toxic.
+    with contradicting labels counts as toxic. Texts stay in the tasks; the driver
+    gets ids, word counts and numbers.
     """
     known = labels.where("toxic in (0, 1) and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
     counts = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}
     if not counts.get(1):
         return None
     sample = F.broadcast(bounded_sample(known, "toxic", per_label, counts))
-    rows = docs.select("doc_id", F.col("text").cast("string").alias("text")).join(sample, "doc_id").collect()
-    rows = sorted(((xxhash.xxh64_intdigest(str(r["doc_id"])), windows(r["text"]), r["toxic"]) for r in rows), key=lambda r: r[:2])
-    seen, apart = [r for i, r in enumerate(rows) if i % 3], rows[::3]
-    model = ToxicityModel(*train_dictionaries(*([set(w) for _, w, t in seen if t == label] for label in (1, 0))))
-    distance = Distance(model.ordinary, model.toxic)
-    saved = [np.array([distance[w] for w in words], int) for _, words, _ in apart]
-    return calibrate(model, saved, np.array([r[2] for r in apart]), (counts[1] + 1) / (sum(counts.values()) + 2))
+    rows = docs.select("doc_id", F.col("text").cast("string").alias("text")).join(sample, "doc_id").checkpoint()
+    known = sorted((xxhash.xxh64_intdigest(str(r["doc_id"])), r["doc_id"], r["toxic"]) for r in rows.select("doc_id", "toxic").collect())
+    apart = F.col("doc_id").isin([i for _, i, _ in known[::3]])
+    seen = Counter(toxic for i, (_, _, toxic) in enumerate(known) if i % 3)
+    counted = _word_counts(rows.where(~apart)).checkpoint()
+    bad = {r["word"]: r["bad"] for r in counted.where("bad >= 2").collect()}
+    good = {r["word"]: r["good"] for r in counted.where("bad >= 2").union(counted.orderBy(F.desc("good"), "word").limit(ORDINARY_WORDS)).collect()}
+    model = ToxicityModel(*train_dictionaries(bad, good, seen[1], seen[0]))
+    found = _evidence(rows.where(apart), model).collect()
+    words, evidence, toxic = (np.array([r[c] for r in found], int) for c in ("words", "hits", "toxic"))
+    return calibrate(model, words, evidence.reshape(-1, len(THRESHOLDS)), toxic, (counts[1] + 1) / (sum(counts.values()) + 2))
 
 
 def with_scores(docs: DataFrame, model: ToxicityModel | None) -> DataFrame:

@@ -253,3 +253,16 @@ def test_toxicity_of_held_out_documents(spark, tables):
     docs = frame(spark, texts())
     none = labels.limit(0)
     assert toxicity.without_toxic(docs, none).count() == docs.count()
+
+
+def test_texts_to_learn_from_stay_in_the_tasks(spark, monkeypatch):
+    driver, split = os.getpid(), toxicity.windows
+
+    def in_a_task(text):
+        assert os.getpid() != driver
+        return split(text)
+
+    monkeypatch.setattr(toxicity, "windows", in_a_task)
+    docs = frame(spark, [(i, "good words " + "bad thing" * (i % 2), "s") for i in range(60)])
+    model = toxicity.train(docs, docs.selectExpr("doc_id", "doc_id % 2 toxic"))
+    assert toxicity.spread(["thing"])[4:-4] in model.toxic and toxicity.spread(["good"])[4:-4] in model.ordinary
