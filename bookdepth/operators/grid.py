@@ -278,28 +278,32 @@ def best_level_changes(levels: DataFrame, series: DataFrame, key: list[str]) ->
     )
 
 
-def quote_moves(best: DataFrame, key: list[str]) -> DataFrame:
-    """Tick 0 of every series and the ticks where its bid or ask moved: key, k, bid, ask, spread.
+def with_previous(best: DataFrame, key: list[str], value: Column) -> DataFrame:
+    """``value`` at every change tick of a series (``now``) beside the one before it (``old``, NULL at the first).
 
-    Each quote meets the one before it by rank, so no series has to fit one task.
+    Each row meets the one before it by rank, so no series has to fit one task.
     """
-    q = best.select(*key, *GRID_COLUMNS, "rank", F.struct("k", *quote_columns(F.col("b"), F.col("a"))).alias("q"))
     pairs = F.array(
-        F.struct(F.col("rank").alias("at"), F.col("q").alias("now"), F.lit(None).alias("old")),
-        F.struct((F.col("rank") + 1).alias("at"), F.lit(None).alias("now"), F.col("q").alias("old")),
+        F.struct(F.col("rank").alias("at"), F.col("value").alias("now"), F.lit(None).alias("old")),
+        F.struct((F.col("rank") + 1).alias("at"), F.lit(None).alias("now"), F.col("value").alias("old")),
     )
     return (
-        q.select(*key, *GRID_COLUMNS, F.inline(pairs))
+        best.select(*key, *GRID_COLUMNS, "rank", value.alias("value"))
+        .select(*key, *GRID_COLUMNS, F.inline(pairs))
         .groupBy(*key, *GRID_COLUMNS, "at")
         .agg(F.max("now").alias("now"), F.max("old").alias("old"))
-        .where(
-            F.col("now").isNotNull()
-            & (F.col("old").isNull() | ~F.col("now.bid").eqNullSafe(F.col("old.bid")) | ~F.col("now.ask").eqNullSafe(F.col("old.ask")))
-        )
-        .select(*key, *GRID_COLUMNS, "now.*")
+        .where(F.col("now").isNotNull())
+        .drop("at")
     )
 
 
+def quote_moves(best: DataFrame, key: list[str]) -> DataFrame:
+    """Tick 0 of every series and the ticks where its bid or ask moved: key, k, bid, ask, spread."""
+    pairs = with_previous(best, key, F.struct("k", *quote_columns(F.col("b"), F.col("a"))))
+    same = F.col("now.bid").eqNullSafe(F.col("old.bid")) & F.col("now.ask").eqNullSafe(F.col("old.ask"))
+    return pairs.where(F.col("old").isNull() | ~same).select(*key, *GRID_COLUMNS, "now.*")
+
+
 def each_tick(spans: DataFrame, columns: list[str]) -> DataFrame:
     """One row for each ``k`` of ``[k, next_k)``. Long spans are cut first, so no long array is built."""
     parts = F.sequence(F.col("k"), F.col("next_k") - 1, F.lit(SLICE_TICKS).cast("bigint"))

@@ -12,7 +12,7 @@ levels that stood at their time.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bookdepth.functions.timeofday import format_time_label, parse_time_of_day
@@ -23,8 +23,6 @@ from bookdepth.schema import BOOK
 from bookdepth.sources.tables import Tables
 
 KEY = ["request_id"]
-#: Quotes and ticks of a book meet in slices of the day this long (microseconds).
-SLICE_US = 300_000_000
 
 
 def parsed_requests(requests: DataFrame) -> DataFrame:
@@ -75,39 +73,12 @@ def _requested(log: DataFrame, reqs: DataFrame) -> DataFrame:
     return log.join(reqs.select(*BOOK).distinct(), BOOK, "left_semi")
 
 
-def quotes_at(best: DataFrame, ticks: DataFrame) -> DataFrame:
-    """``ticks`` (book, ``tick_us`` and more) with the bid, ask and spread standing at their time.
-
-    A quote that lasts over several slices of the day opens each of them, so
-    every slice is settled apart from the others.
-    """
-    first, last = F.floor(F.col("k") / SLICE_US), F.floor((F.col("next_k") - 1) / SLICE_US)
-    standing = best.select(
-        *BOOK,
-        F.struct(*grid.quote_columns(F.col("b"), F.col("a"))).alias("q"),
-        F.col("k").alias("since"),
-        F.explode(F.sequence(first, last)).alias("slice"),
-    ).select(*BOOK, "slice", "q", F.greatest("since", F.col("slice") * SLICE_US).alias("at"))
-    asked = ticks.select(
-        *BOOK, F.floor(F.col("tick_us") / SLICE_US).alias("slice"), F.col("tick_us").alias("at"),
-        F.struct(*(c for c in ticks.columns if c not in BOOK)).alias("tick"),
-    )
-    so_far = Window.partitionBy(*BOOK, "slice").orderBy("at", F.col("tick").isNotNull())
-    so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return (
-        standing.unionByName(asked, allowMissingColumns=True)
-        .withColumn("q", F.last("q", ignorenulls=True).over(so_far))
-        .where(F.col("tick").isNotNull())
-        .select(*BOOK, "tick.*", "q.*")
-    )
-
-
 def spread_report_of(log: DataFrame, requests: DataFrame) -> DataFrame:
     """Quotes for every accepted request at each of its ticks."""
     reqs = accepted(requests)
     spans = reqs.withColumns({"k": F.lit(0).cast("bigint"), "next_k": F.col("g_n") + 1})
     ticks = grid.each_tick(spans, [*KEY, *BOOK, *GRID_COLUMNS]).select(*KEY, *BOOK, "k", grid.tick_time().alias("tick_us"))
-    found = quotes_at(quotes.best_quotes(_requested(log, reqs)), ticks)
+    found = quotes.quotes_at(quotes.best_quotes(_requested(log, reqs)), ticks)
     return found.select(*KEY, "k", "tick_us", format_time_label("tick_us").alias("time"), "bid", "ask", "spread")
 
 

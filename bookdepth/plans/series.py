@@ -33,7 +33,8 @@ def grid_inputs(log: DataFrame, g: Grid) -> tuple[DataFrame, DataFrame]:
     return ev, books
 
 
-def _levels(ev: DataFrame, key: list[str]) -> DataFrame:
+def levels_of(ev: DataFrame, key: list[str]) -> DataFrame:
+    """Depth of every level of ``ev``'s series at each tick where it changed."""
     return grid.level_changes(grid.running_remainders(grid.order_tick_deltas(ev, key), key), key)
 
 
@@ -109,7 +110,7 @@ def spread_series_changes(
     """
     log = Tables(spark, folder).order_log()
     ev, books = grid_inputs(log, Grid.of(start, end, freq_ms))
-    best = grid.best_level_changes(_levels(ev, BOOK), books, BOOK)
+    best = grid.best_level_changes(levels_of(ev, BOOK), books, BOOK)
     return grid.quote_moves(best, BOOK).select(
         *BOOK,
         "k",
@@ -148,7 +149,7 @@ def resting_volume_series(
     expanded over the grid.
     """
     ev, books = grid_inputs(Tables(spark, folder).order_log(), Grid.of(start, end, freq_ms))
-    lv = _levels(ev, BOOK)
+    lv = levels_of(ev, BOOK)
     alive = (F.col("depth") > 0).cast("bigint") - ((F.col("depth") - F.col("dv")) > 0).cast("bigint")
     is_b = F.col("buysell") == "B"
     changes = lv.select(
@@ -169,7 +170,7 @@ def ladder_series(
 ) -> DataFrame:
     """The full price ladder of every book at each tick (a coarse grid)."""
     ev, _ = grid_inputs(Tables(spark, folder).order_log(), Grid.of(start, end, freq_ms))
-    on_grid = grid.levels_on_grid(_levels(ev, BOOK), BOOK)
+    on_grid = grid.levels_on_grid(levels_of(ev, BOOK), BOOK)
     is_b = F.col("buysell") == "B"
     lad = on_grid.groupBy(*BOOK, "k", *GRID_COLUMNS, "price").agg(
         F.coalesce(F.sum(F.when(is_b, F.col("depth"))), F.lit(0)).cast("bigint").alias("buy"),
@@ -192,7 +193,7 @@ def depth_near_mid_series(
 ) -> DataFrame:
     """Resting volume within ``band`` of the mid price on each side at each tick."""
     ev, books = grid_inputs(Tables(spark, folder).order_log(), Grid.of(start, end, freq_ms))
-    lv = _levels(ev, BOOK)
+    lv = levels_of(ev, BOOK)
     best = grid.best_level_changes(lv, books, BOOK)
     quotes = grid.expand_to_grid(best, BOOK, ["b", "a"]).select(
         *BOOK, "k", "tick_us",

@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from bookdepth.functions.quotes import relative_spread
 from bookdepth.functions.timeofday import parse_time_of_day, time_arg
 from bookdepth.operators import book, events
 from bookdepth.schema import BOOK, ORDER
@@ -150,7 +149,7 @@ def ladder_diff(spark: SparkSession, folder: str, t1: str | int = NOON, t2: str
     return levels.where((F.col("buy_change") != 0) | (F.col("sell_change") != 0))
 
 
-def _trading_session_times(spark: SparkSession, folder: str, column: str) -> DataFrame:
+def session_times(spark: SparkSession, folder: str, column: str) -> DataFrame:
     """Per trading day, the calendar time ``column`` (open or close) in µs.
 
     The calendar holds one row per day, so it is bounded and broadcast.
@@ -161,13 +160,18 @@ def _trading_session_times(spark: SparkSession, folder: str, column: str) -> Dat
     )
 
 
-def _remainders_at_session_time(spark: SparkSession, folder: str, column: str) -> DataFrame:
+def events_until_session_time(spark: SparkSession, folder: str, column: str) -> DataFrame:
+    """Deduplicated events up to the calendar time ``column`` of their day, with that time as ``at_us``."""
     log = Tables(spark, folder).order_log()
-    at = _trading_session_times(spark, folder, column)
+    at = session_times(spark, folder, column)
     cols = ["record_no", *ORDER, "order_time", "action", "volume"]
     ev = events.with_signed_volume(events.with_event_time(log.select(*cols))).join(at, "session_date")
     ev = ev.where((F.col("t_us") > 0) & (F.col("t_us") <= F.col("at_us")))
-    return events.remaining_volumes(events.distinct_records(ev.drop("order_time")))
+    return events.distinct_records(ev.drop("order_time"))
+
+
+def _remainders_at_session_time(spark: SparkSession, folder: str, column: str) -> DataFrame:
+    return events.remaining_volumes(events_until_session_time(spark, folder, column))
 
 
 def session_close_book(spark: SparkSession, folder: str) -> DataFrame:
@@ -190,7 +194,7 @@ def session_close_remainders(spark: SparkSession, folder: str) -> DataFrame:
 def session_close_spread(spark: SparkSession, folder: str) -> DataFrame:
     """Each book's best quotes and spread at its session's official close."""
     log = Tables(spark, folder).order_log()
-    close = _trading_session_times(spark, folder, "close_time").withColumnRenamed("at_us", "close_us")
+    close = session_times(spark, folder, "close_time").withColumnRenamed("at_us", "close_us")
     quotes = book.best_quotes(book.live_orders(_remainders_at_session_time(spark, folder, "close_time")))
     books = book.books_of(log).join(close, "session_date")
     return book.with_spread(
@@ -212,10 +216,6 @@ def listed_spread_snapshot(spark: SparkSession, folder: str, at: str | int = ONE
     return book.with_spread(books.join(quotes, BOOK, "left").select(*BOOK, "bid", "ask"))
 
 
-def spread_from(quotes: DataFrame) -> DataFrame:
-    return quotes.withColumn("spread", relative_spread("bid", "ask"))
-
-
 def remainder_state_merge(
     spark: SparkSession, folder: str, a: str | int = NOON, b: str | int = ONE_PM, out: str | None = None
 ) -> DataFrame:
