@@ -19,7 +19,7 @@ from bookdepth.functions.timeofday import format_time_label, parse_time_of_day
 from bookdepth.operators import book, grid
 from bookdepth.operators.grid import GRID_COLUMNS
 from bookdepth.plans import quotes
-from bookdepth.schema import BOOK
+from bookdepth.schema import BOOK, SPREAD_REQUESTS_SCHEMA
 from bookdepth.sources.tables import Tables
 
 KEY = ["request_id"]
@@ -70,15 +70,22 @@ def accepted(requests: DataFrame) -> DataFrame:
 
 
 def _requested(log: DataFrame, reqs: DataFrame) -> DataFrame:
-    return log.join(reqs.select(*BOOK).distinct(), BOOK, "left_semi")
+    """The requested books' records, up to the latest end time asked for each."""
+    last = reqs.groupBy(*BOOK).agg(F.max("end_us").alias("last_us"))
+    return log.join(last, BOOK).where(parse_time_of_day("order_time") <= F.col("last_us")).drop("last_us")
 
 
 def spread_report_of(log: DataFrame, requests: DataFrame) -> DataFrame:
-    """Quotes for every accepted request at each of its ticks."""
+    """Quotes for every accepted request at each of its ticks.
+
+    An instant that several requests ask for is looked up once, so it doesn't
+    matter how many want the same book.
+    """
     reqs = accepted(requests)
     spans = reqs.withColumns({"k": F.lit(0).cast("bigint"), "next_k": F.col("g_n") + 1})
     ticks = grid.each_tick(spans, [*KEY, *BOOK, *GRID_COLUMNS]).select(*KEY, *BOOK, "k", grid.tick_time().alias("tick_us"))
-    found = quotes.quotes_at(quotes.best_quotes(_requested(log, reqs)), ticks)
+    asked = ticks.select(*BOOK, "tick_us").distinct()
+    found = ticks.join(quotes.quotes_at(quotes.best_quotes(_requested(log, reqs)), asked), [*BOOK, "tick_us"])
     return found.select(*KEY, "k", "tick_us", format_time_label("tick_us").alias("time"), "bid", "ask", "spread")
 
 
@@ -115,3 +122,28 @@ def spread_report_ladders(spark: SparkSession, folder: str) -> DataFrame:
 def spread_request_rejections(spark: SparkSession, folder: str) -> DataFrame:
     """Spread requests that cannot be answered, each with the reason."""
     return rejections(Tables(spark, folder).spread_requests())
+
+
+def answers(log: DataFrame, requests: DataFrame | list[dict]) -> DataFrame:
+    """Each request with its quotes and its ladder, or the reason why it was rejected.
+
+    Takes a table of requests, or a list of them as dictionaries, such as
+    ``[{"request_id": 1, "security_code": "ABCD", "session_date": day,
+    "end_time": "13:00:00"}]``. ``samples`` are in order of time and ``ladder``
+    from the highest price down. A rejected request has neither; the ladder of
+    an empty book is an empty list.
+    """
+    if isinstance(requests, list):
+        rows = [tuple(r.get(c) for c in SPREAD_REQUESTS_SCHEMA.names) for r in requests]
+        requests = log.sparkSession.createDataFrame(rows, SPREAD_REQUESTS_SCHEMA)
+    listed = lambda rows, name, columns, up: rows.groupBy(*KEY).agg(F.sort_array(F.collect_list(F.struct(*columns)), up).alias(name))
+    samples = listed(spread_report_of(log, requests), "samples", ["k", "tick_us", "time", "bid", "ask", "spread"], True)
+    ladders = listed(spread_report_ladders_of(log, requests), "ladder", ["price", "buy", "sell", "level_rank"], False)
+    every = parsed_requests(requests).select(*KEY, "reason").join(samples, KEY, "left").join(ladders, KEY, "left")
+    return every.withColumn("ladder", F.when(F.col("reason").isNull(), F.coalesce("ladder", F.array())))
+
+
+def spread_request_answers(spark: SparkSession, folder: str) -> DataFrame:
+    """Every spread request with its complete answer or the reason of its rejection."""
+    t = Tables(spark, folder)
+    return answers(t.order_log(), t.spread_requests())

@@ -89,3 +89,18 @@ lad AS (
 SELECT *, CAST(row_number() OVER (PARTITION BY request_id ORDER BY price DESC) AS INT) AS level_rank
 FROM lad
 """
+
+SPREAD_REQUEST_ANSWERS_SQL = f"""
+WITH samples AS (
+  SELECT request_id, list({{'k': k, 'tick_us': tick_us, 'time': time, 'bid': bid, 'ask': ask, 'spread': spread}} ORDER BY k) AS samples
+  FROM ({SPREAD_REPORT_SQL}) GROUP BY ALL
+),
+ladders AS (
+  SELECT request_id, list({{'price': price, 'buy': buy, 'sell': sell, 'level_rank': level_rank}} ORDER BY level_rank) AS ladder
+  FROM ({SPREAD_REPORT_LADDERS_SQL}) GROUP BY ALL
+)
+SELECT request_id, reason, samples, CASE WHEN reason IS NULL THEN coalesce(ladder, []) END AS ladder
+FROM (SELECT DISTINCT request_id FROM spread_requests)
+LEFT JOIN ({SPREAD_REQUEST_REJECTIONS_SQL}) USING (request_id)
+LEFT JOIN samples USING (request_id) LEFT JOIN ladders USING (request_id)
+"""
