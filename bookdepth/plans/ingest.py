@@ -16,13 +16,13 @@ committed are anti-joined away, so reruns add nothing twice.
 
 from __future__ import annotations
 
-import json
-
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bookdepth.operators.validation import CLEAN_COLUMNS, QUARANTINE_COLUMNS, with_validation, saved_schema
 from bookdepth.session import run_folder
+from bookdepth.sources.commits import Commits
 from bookdepth.sources.tables import Tables
 
 
@@ -32,6 +32,12 @@ def validated_records(t: Tables, log: DataFrame | None = None) -> DataFrame:
     return with_validation(raw.distinct(), t.instruments(), t.trading_days())
 
 
+def of_same_days(known: DataFrame, batch: DataFrame) -> DataFrame:
+    """The rows of ``known`` from the sessions in ``batch``, of which there are a few; others aren't read."""
+    days = [r["session_date"] for r in batch.select("session_date").distinct().collect()]
+    return known.where(F.col("session_date").isin([d for d in days if d]) | F.col("session_date").isNull())
+
+
 def quarantine_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per trading day, how many distinct records failed validation and why,
     with their share of that day's records."""
@@ -54,11 +60,17 @@ def _clustered(clean: DataFrame) -> DataFrame:
 
 
 def write_clean_log(validated: DataFrame, clean_path: str, quarantine_path: str, mode: str = "overwrite") -> None:
-    """Writes valid records as the clean log and the rest to the quarantine."""
+    """Writes valid records as the clean log and the rest to the quarantine.
+
+    The validated records are kept on the executors' disks for both, and for
+    finding the ranges to sort by, so the feed is read and shuffled once.
+    """
+    validated = validated.persist(StorageLevel.DISK_ONLY)
     valid = validated.where(F.col("reason").isNull()).select(*CLEAN_COLUMNS)
     _clustered(valid).write.mode(mode).partitionBy("session_date").parquet(clean_path)
     bad = validated.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
     bad.write.mode(mode).partitionBy("session_date").parquet(quarantine_path)
+    validated.unpersist()
 
 
 def order_log_ingest(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
@@ -79,7 +91,7 @@ def read_table(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
 # Incremental ingest
 
 
-class IncrementalLog:
+class IncrementalLog(Commits):
     """A clean log kept current by rounds of newly received feed rows.
 
     Layout under ``root``: ``clean/round=<n>/session_date=<d>/``,
@@ -87,48 +99,6 @@ class IncrementalLog:
     holding the round's high-water mark of ``received_at``.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        jvm = spark._jvm
-        self._hadoop_path = jvm.org.apache.hadoop.fs.Path
-        self._conf = spark._jsc.hadoopConfiguration()
-
-    # -- commit files -------------------------------------------------------
-    def _fs(self, path: str):
-        p = self._hadoop_path(path)
-        return p.getFileSystem(self._conf), p
-
-    def commits(self) -> dict[int, dict]:
-        fs, p = self._fs(f"{self.root}/commits")
-        if not fs.exists(p):
-            return {}
-        out = {}
-        for st in fs.listStatus(p):
-            name = st.getPath().getName()
-            if name.endswith(".json"):
-                stream = fs.open(st.getPath())
-                try:
-                    reader = self.spark._jvm.java.io.BufferedReader(
-                        self.spark._jvm.java.io.InputStreamReader(stream, "UTF-8")
-                    )
-                    text = reader.readLine()
-                finally:
-                    stream.close()
-                out[int(name[:-5])] = json.loads(text)
-        return out
-
-    def _commit(self, round_no: int, payload: dict) -> None:
-        fs, p = self._fs(f"{self.root}/commits/{round_no}.json.tmp")
-        stream = fs.create(p, True)
-        try:
-            stream.write(bytearray(json.dumps(payload).encode("utf-8")))
-        finally:
-            stream.close()
-        _, final = self._fs(f"{self.root}/commits/{round_no}.json")
-        if not fs.rename(p, final):
-            raise RuntimeError(f"could not commit round {round_no}")
-
     def high_water_mark(self):
         c = self.commits()
         marks = [v["high_water_us"] for v in c.values() if v.get("high_water_us") is not None]
@@ -164,12 +134,10 @@ class IncrementalLog:
         if until_us is not None:
             raw = raw.where(F.col("received_at") <= F.timestamp_micros(F.lit(until_us)))
         batch = validated_records(t, raw)
-        seen = [d for d in (self.clean(), self.quarantine()) if d is not None]
-        if seen:
-            known = seen[0].select("record_no")
-            for d in seen[1:]:
-                known = known.unionByName(d.select("record_no"))
-            batch = batch.join(known.distinct(), "record_no", "left_anti")
+        for written in (self.clean(), self.quarantine()):
+            if written is not None:
+                batch = batch.join(of_same_days(written, raw).select("record_no"), "record_no", "left_anti")
+        batch = batch.persist(StorageLevel.DISK_ONLY)
         stats = batch.agg(F.count(F.lit(1)).alias("n"), F.max(F.unix_micros("received_at")).alias("mark")).first()
         if stats["n"] == 0:
             return None

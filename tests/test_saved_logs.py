@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from bookdepth.plans import ingest, series
+from bookdepth.plans import ingest, restatements, series
 from bookdepth.schema import BOOK, ORDER, ORDER_LOG_SCHEMA
 from bookdepth.session import run_folder
 from bookdepth.sources.tables import Tables
@@ -102,18 +102,58 @@ def test_ticker_series_equals_the_series_of_all(spark):
     assert set(BOOK) <= set(ladder.columns)
 
 
-def test_live_series_equals_the_series_of_records_on_time_after_a_restart(spark, folder):
+def land(spark, folder, log, part):
+    """Adds one half of the log to the landing folder, or a record without an order, received long after all others."""
+    early = F.col("received_at") < F.lit("2031-03-06 12:30:00").cast("timestamp")
+    if part < 2:
+        log.where(~early if part else early).coalesce(1).write.parquet(f"{folder}/landing/{part}")
+    else:
+        write(spark, [record(None, "00:00:01", at(30, 12, 0), order=None, session=dt.date(2031, 3, 30))], f"{folder}/landing/2")
+
+
+def deltas(feed, out):
+    order_stream.append_with_late_records(order_stream.order_deltas(feed), feed, out, f"{out}/checkpoint")
+    return lambda read: [order_stream.summed(read(f"{out}/rows"), [*ORDER, "tick_us"]), read(f"{out}/late")]
+
+
+def bars(feed, out):
+    order_stream.append_to_parquet(order_stream.event_rate_bars(feed), f"{out}/rows", f"{out}/checkpoint")
+    return lambda read: [order_stream.summed(read(f"{out}/rows"), [*BOOK, "bar_end_us"])]
+
+
+def books(feed, out):
+    order_stream.book_tables_stream(feed, out, f"{out}/checkpoint")
+    return lambda read: [order_stream.current_ladder(feed.sparkSession, out), order_stream.current_board(feed.sparkSession, out)]
+
+
+@pytest.mark.parametrize("job", [deltas, bars, books])
+def test_a_stopped_stream_goes_on_and_gives_the_same_rows(spark, folder, job):
+    log = Tables(spark, table_folder("sf0.001")).order_log()
+    for part in range(3):
+        land(spark, folder, log, part)
+        stopped = job(order_stream.feed_stream(spark, f"{folder}/landing/*", 2), f"{folder}/stopped")
+    at_once = job(order_stream.feed_stream(spark, f"{folder}/landing/*", 100), f"{folder}/at-once")
+    for found, expected in zip(stopped(spark.read.parquet), at_once(spark.read.parquet)):
+        assert found.count() == expected.count() > 0
+        assert found.exceptAll(expected).count() == 0
+
+
+def test_live_series_after_a_restart_and_its_correction(spark, folder):
     log = Tables(spark, table_folder("sf0.001")).order_log()
-    halves = F.col("received_at") < F.lit("2031-03-06 12:30:00").cast("timestamp")
     feed = order_stream.feed_stream(spark, f"{folder}/landing/*")
-    for i, part in enumerate((log.where(halves), log.where(~halves))):
-        part.coalesce(1).write.parquet(f"{folder}/landing/{i}")
+    for part in range(3):
+        land(spark, folder, log, part)
         spread_stream.spread_series_stream(feed, f"{folder}/live", f"{folder}/checkpoint")
-    # A record without an order, received long after all others, closes the last ticks.
-    write(spark, [record(None, "00:00:01", at(30, 12, 0), order=None, session=dt.date(2031, 3, 30))], f"{folder}/landing/2")
-    spread_stream.spread_series_stream(feed, f"{folder}/live", f"{folder}/checkpoint")
     timely = order_stream.with_event_clock(log).where(order_stream.on_time()).select(*log.columns)
     expected = series.spread_series_on(timely, spread_stream.SESSION)
     found = spark.read.parquet(f"{folder}/live/series").select(*expected.columns)
     assert found.count() == expected.count() > 0
     assert found.exceptAll(expected).count() == 0
+
+    saved = restatements.SavedSeries(spark, f"{folder}/saved")
+    saved.save(found)
+    changed = restatements.restate(saved, log)
+    final = series.spread_series_on(log, spread_stream.SESSION).select(*restatements.COLUMNS)
+    assert changed.count() > 0 and len(saved.commits()) == 2
+    assert saved.current().count() == final.count() and saved.current().exceptAll(final).count() == 0
+    assert restatements.restate(saved, log).count() == 0 and len(saved.commits()) == 2
