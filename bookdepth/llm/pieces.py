@@ -7,7 +7,7 @@ token before it, that is, the two stay apart when encoded on their own. Hence
 
 * a Viterbi search needs one backpointer per position, and can commit ids as
   soon as all paths that can still grow share a boundary (`encode_stream`);
-* what it does next depends on a window no longer than the longest entry, so it
+* what comes next depends on a window no longer than the longest entry, so it
   compiles, on demand, into a deterministic transducer whose transitions carry
   the piece found and the number of tokens added (`State`).
 
@@ -21,13 +21,15 @@ import re
 import struct
 from collections.abc import Iterable, Iterator
 
+import ahocorasick
 import numpy as np
 import sentencepiece
 
 SPACE = "▁"
 #: A run of spaces with the characters behind it; a line feed is always alone.
 UNITS = re.compile(r"\n|▁*[^▁\n]+|▁+")
-CACHED = 250_000
+#: Units, and longest unit, whose tokens are kept; pairs of pieces; states of the transducer.
+CACHED, LONGEST_CACHED, PAIRS, STATES = 200_000, 64, 500_000, 250_000
 
 
 class PieceModel:
@@ -49,6 +51,10 @@ class PieceModel:
         self.turn = {p: order[x] for p, x in self.score.items() if len(p) > 1}
         self.halves: dict[str, list[str]] = {}
         self.apart: dict[tuple[str, str], bool] = {}
+        self.endings = ahocorasick.Automaton()
+        for piece in self.id_of:
+            self.endings.add_word(piece, piece)
+        self.endings.make_automaton()
         self.forget()
         if any(SPACE in p.lstrip(SPACE) or "\n" in p and len(p) > 1 for p in self.id_of):
             raise ValueError("units need a model whose pieces have spaces in front only and line feeds alone")
@@ -91,11 +97,28 @@ class PieceModel:
                     due, left = turn[left], self.half(left, -1)
                 else:
                     due, right = turn[right] + 1, self.half(right, 0)
-            if len(self.apart) > CACHED:
+            if len(self.apart) > PAIRS:
                 self.apart.clear()
             self.apart[before, piece] = known
         return known
 
+    def last_pieces(self, text: str, before: str | None) -> list[str]:
+        """The last piece of every prefix of a text that follows on the piece ``before``.
+
+        A character outside the vocabulary is a piece of its own.
+        """
+        last, apart = list(text), self.apart
+        settled = -1
+        for end, piece in self.endings.iter(text):
+            if end > settled:
+                start = end - len(piece)
+                left = last[start] if start >= 0 else before
+                if (known := apart.get((left, piece))) is None:
+                    known = self.compatible(left, piece)
+                if known:
+                    last[end], settled = piece, end
+        return last
+
     def ids(self, piece: str) -> list[int]:
         """A piece's id; for a character outside the vocabulary, those of its bytes."""
         known = self.id_of.get(piece)
@@ -136,81 +159,99 @@ class State(dict):
         return found
 
 
-def encode_stream(model: PieceModel, text: Iterable[str]) -> Iterator[str]:
-    """Pieces of one unit, read character by character.
+def encode_stream(model: PieceModel, text: str) -> Iterator[str]:
+    """Pieces of one unit, read in windows of a few times the longest piece.
 
-    Only backpointers behind the last committed boundary are held. From time to
-    time the paths from all positions at which a piece may still start are
-    traced back; what lies before the boundary they share is final.
+    Within a window, the last piece before each position is found from left to
+    right. The paths from all positions at which a later piece may still start
+    are then traced back; what lies before the boundary they share is final, and
+    the next window begins there.
     """
-    state, back, longest = model.start, [""], 8 * model.longest
-
-    def path(end: int) -> list[str]:
-        found = []
-        while end > 0:
-            found.append(back[end])
-            end -= len(back[end])
-        return found[::-1]
-
-    for char in text:
-        state, piece, _ = state[char]
-        back.append(piece)
-        if len(back) > longest:
-            ends = set(range(len(back) - model.longest, len(back)))
+    at, before, size = 0, None, 8 * model.longest
+    while at < len(text):
+        back = model.last_pieces(text[at : at + size], before)
+        end = len(back)
+        if at + size < len(text):
+            ends = set(range(end - model.longest + 1, end + 1))
             while len(ends) > 1:
                 ends.remove(top := max(ends))
-                ends.add(top - len(back[top]))
-            if shared := ends.pop():
-                yield from path(shared)
-                back = ["", *back[shared + 1 :]]
-    yield from path(len(back) - 1)
+                ends.add(top - len(back[top - 1]))
+            end = ends.pop()
+            if not end:
+                size *= 2
+                continue
+        found, left = [], end
+        while left > 0:
+            found.append(back[left - 1])
+            left -= len(found[-1])
+        yield from reversed(found)
+        at, before, size = at + end, found[0], 8 * model.longest
+
+
+class Recent(dict):
+    """What was worked out for the keys used lately, ``size`` to twice that many.
+
+    When full, all becomes old; an old entry that is used again is new again,
+    and the others go the next time.
+    """
+
+    def __init__(self, size: int = CACHED):
+        self.size, self.old = size, {}
+
+    def __missing__(self, key: str) -> object:
+        found = self.old.get(key)
+        if found is None:
+            found = self.work_out(key)
+        if len(key) <= LONGEST_CACHED:
+            if len(self) >= self.size:
+                self.old = dict(self)
+                self.clear()
+            self[key] = found
+        return found
 
 
-class Encoder(dict):
-    """Ids of a unit as packed 32-bit numbers, remembered for the units seen lately."""
+class Encoder(Recent):
+    """Ids of a unit as packed 32-bit numbers, checked by decoding them when they are worked out."""
 
     def __init__(self, model: PieceModel):
+        super().__init__()
         self.model, self.packed = model, {p: struct.pack("=i", i) for p, i in model.id_of.items()}
 
     def pack(self, pieces: Iterable[str]) -> bytes:
         return b"".join([self.packed.get(p) or struct.pack(f"={len(ids := self.model.ids(p))}i", *ids) for p in pieces])
 
-    def __missing__(self, unit: str) -> bytes:
+    def work_out(self, unit: str) -> bytes:
         spaces, word = leading_spaces(self.model, unit)
-        return remember(self, self.model, unit, self.pack([*spaces, *encode_stream(self.model, word)]))
+        packed = self.pack([*spaces, *encode_stream(self.model, word)])
+        if spelled(self.model, struct.unpack(f"={len(packed) // 4}i", packed)) != unit:
+            raise ValueError(f"the ids of {unit!r} don't give it back")
+        return packed
 
     def encode(self, text: str) -> np.ndarray:
         return np.frombuffer(b"".join(map(self.__getitem__, UNITS.findall(marked(text)))), np.int32)
 
 
-class Counter(dict):
-    """Number of tokens of a unit, remembered for the units seen lately."""
+class Counter(Recent):
+    """Number of tokens of a unit."""
 
     def __init__(self, model: PieceModel):
+        super().__init__()
         self.model = model
 
-    def __missing__(self, unit: str) -> int:
+    def work_out(self, unit: str) -> int:
+        if len(self.model.states) > STATES:
+            self.model.forget()
         spaces, word = leading_spaces(self.model, unit)
         state, n = self.model.start, len(spaces)
         for char in word:
             state, _, added = state[char]
             n += added
-        return remember(self, self.model, unit, n)
+        return n
 
     def count(self, units: Iterable[str]) -> int:
         return sum(map(self.__getitem__, units))
 
 
-def remember(cache: dict, model: PieceModel, unit: str, found: object) -> object:
-    if len(model.states) > CACHED // 2:
-        model.forget()
-    if len(unit) <= 64:
-        if len(cache) > CACHED:
-            cache.clear()
-        cache[unit] = found
-    return found
-
-
 def leading_spaces(model: PieceModel, unit: str) -> tuple[list[str], str]:
     """Splits the pieces made of spaces alone off a unit with more than one in front.
 
@@ -227,10 +268,14 @@ def leading_spaces(model: PieceModel, unit: str) -> tuple[list[str], str]:
     return [p for i in range(0, spaces, step) for p in model.merge(SPACE * min(step, spaces - i))], word
 
 
-def decode(model: PieceModel, ids: Iterable[int]) -> str:
-    """The text of some ids; the space that encoding puts in front goes."""
-    ids = ids.tolist() if isinstance(ids, np.ndarray) else ids
+def spelled(model: PieceModel, ids: Iterable[int]) -> str:
+    """The text of some ids as the model sees it."""
     text = "".join(map(model.pieces.__getitem__, ids))
     if "<0x" in text:
         text = b"".join(map(model.raw.__getitem__, ids)).decode(errors="replace")
-    return text.replace(SPACE, " ")[1:]
+    return text
+
+
+def decode(model: PieceModel, ids: Iterable[int]) -> str:
+    """The text of some ids; the space that encoding puts in front goes."""
+    return spelled(model, ids).replace(SPACE, " ")[1:]

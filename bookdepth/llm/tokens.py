@@ -36,8 +36,9 @@ def encode_documents(docs: DataFrame, model: bytes) -> DataFrame:
     """Ids of every whole text, and whether decoding them gives the text back.
 
     Returns doc_id, ids, n_tokens and restored. Null and empty texts have no
-    ids. ``restored`` is false only for texts that hold the model's own space
-    mark. One row comes back for each row given; other columns are unused.
+    ids. Every distinct unit is decoded and compared when it is encoded first,
+    so ``restored`` is false only for texts that hold the model's own space mark,
+    which comes back as a space. One row comes back for each row given; other columns are unused.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -49,7 +50,7 @@ def encode_documents(docs: DataFrame, model: bytes) -> DataFrame:
                 ids = [encoder.encode(t) for t in texts]
                 sizes = np.fromiter(map(len, ids), np.int64, len(ids))
                 ends = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
-                back = pa.array([decode(encoder.model, x) == t for x, t in zip(ids, texts)])
+                back = pa.array([SPACE not in t for t in texts], pa.bool_())
                 columns = [part.column("doc_id"), pa.ListArray.from_arrays(ends, np.concatenate(ids)), pa.array(sizes), back]
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "ids", "n_tokens", "restored"])
 
