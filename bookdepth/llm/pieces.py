@@ -29,7 +29,7 @@ SPACE = "▁"
 #: A run of spaces with the characters behind it; a line feed is always alone.
 UNITS = re.compile(r"\n|▁*[^▁\n]+|▁+")
 #: Units, and longest unit, whose tokens are kept; pairs of pieces; states of the transducer.
-CACHED, LONGEST_CACHED, PAIRS, STATES = 200_000, 64, 500_000, 250_000
+CACHED, LONGEST_CACHED, PAIRS, STATES = 200_000, 64, 500_000, 125_000
 
 
 class PieceModel:
