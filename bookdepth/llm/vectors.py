@@ -23,6 +23,7 @@ from bookdepth.llm.components import connected_components, merge_labels
 COSINE = 0.98
 TABLES = 6
 PROBES = 3
+#: Size of a lattice cell at 64 dimensions. A projected unit vector shortens with the root of their number, and cells do too.
 CELL = 0.22
 TILE = 2048
 
@@ -57,6 +58,7 @@ def nearest_e8(x: np.ndarray) -> np.ndarray:
 
 def cells(unit: np.ndarray, tables: int = TABLES, probes: int = PROBES, cell: float = CELL) -> np.ndarray:
     """Hashes of the cells that each unit vector enters, over all tables."""
+    cell *= np.sqrt(64 / unit.shape[1])
     mix = np.random.default_rng(8).integers(1, 2**63, (tables, 8), dtype=np.uint64) | np.uint64(1)
     found = []
     for t in range(tables):

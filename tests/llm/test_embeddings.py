@@ -44,6 +44,19 @@ def test_near_duplicate_vectors(spark, sample):
     assert all((found[i].n_links, found[i].component_id, found[i].kept) == (0, i, True) for i in [*range(5000, 5000 + len(BAD)), 6000])
 
 
+@pytest.mark.parametrize("dimensions", [64, 256, 768])
+def test_cells_stay_small_and_hold_near_copies_together(dimensions):
+    rnd = np.random.default_rng(4)
+    unit = rnd.normal(size=(3000, dimensions))
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    off = rnd.normal(size=unit.shape)
+    off -= (off * unit).sum(axis=1, keepdims=True) * unit
+    near = 0.98 * unit + np.sqrt(1 - 0.98**2) * off / np.linalg.norm(off, axis=1, keepdims=True)
+    a, b = vectors.cells(unit), vectors.cells(near)
+    assert np.unique(a, return_counts=True)[1].max() < 0.08 * len(unit)
+    assert (a[:, :, None] == b[:, None, :]).any(axis=(1, 2)).mean() > 0.99
+
+
 def test_nearest_e8_points():
     x = np.random.default_rng(3).normal(size=(200, 8)) * 2
     near = vectors.nearest_e8(x)
