@@ -9,8 +9,9 @@ draw, as if all blocks of the node had been shuffled and cut in the middle. So
 all shards have the same number of blocks and, but for chance, the same
 mixture, and no shard's documents have to pass through any other's.
 
-Only counts per source and block enter windows or the tree. Documents are
-summed per block before they are shuffled, and get their draws by one join.
+Only counts per source and block enter windows or the tree. Documents get their
+draws by one join with the table of blocks, which is broadcast unless there are
+so many sources that it is large; so texts stay where they were read.
 """
 
 from __future__ import annotations
@@ -27,6 +28,8 @@ LEVELS = 4
 WEIGHTS = (1, 2, 3)
 MOST_PASSES = 3
 FILLS = 5
+#: The table of blocks is broadcast up to this many rows (some 200 bytes each).
+BROADCAST_BLOCKS = 200_000
 
 
 def source_targets(sizes: DataFrame) -> DataFrame:
@@ -129,17 +132,20 @@ def _drawn_blocks(blocks: DataFrame, seed: int) -> DataFrame:
     return t.select("source", "block", "order", (F.col("passes") + F.col("more")).alias("times"))
 
 
-def with_draws(docs: DataFrame, levels: int = LEVELS, seed: int = 1) -> DataFrame:
+def with_draws(
+    docs: DataFrame, levels: int = LEVELS, seed: int = 1, keep: str = "*", broadcast_blocks: int = BROADCAST_BLOCKS
+) -> DataFrame:
     """What the mixture takes of each document.
 
     Takes documents with doc_id, text and source; returns (doc, size,
-    source_size, target, draws): the whole row as a struct, its words, its
-    source's words and target, and one (pass, shard) for each time it is taken.
+    source_size, target, draws): the row as a struct (its column ``keep``, or
+    all), its words, its source's words and target, and one (pass, shard) for
+    each time it is taken.
     A null or blank text has size 0; its draws follow its block. A null source
     is a source of its own. Repeated rows share a block. The same rows give the
     same mixture, whatever their order or partitioning.
     """
-    parts = F.struct("*").alias("doc")
+    parts = F.struct(keep).alias("doc")
     block = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text"), F.lit(BLOCKS)).cast("int")
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
     sized = docs.select(parts, F.col("source").cast("string").alias("source"), block.alias("block"), size.alias("size"))
@@ -159,6 +165,8 @@ def with_draws(docs: DataFrame, levels: int = LEVELS, seed: int = 1) -> DataFram
     draws = draws.groupBy("source", "block").agg(F.sort_array(F.collect_list("draw")).alias("draws"))
     of_block = blocks.join(draws, same(blocks, draws, "block"), "left").select(blocks["*"], "draws").checkpoint()
 
+    if of_block.count() <= broadcast_blocks:
+        of_block = F.broadcast(of_block)
     draws = F.coalesce("draws", F.array().cast("array<struct<pass:int,shard:int>>")).alias("draws")
     return sized.join(of_block, same(sized, of_block, "block"), "left").select("doc", "size", "source_size", "target", draws)
 
@@ -176,6 +184,6 @@ def mixture(docs: DataFrame, levels: int = LEVELS, seed: int = 1) -> DataFrame:
 
 def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: its size, its source's size and target, and the words the mixture takes of it."""
-    drawn = with_draws(read_table(spark, folder, "documents").select("doc_id", "text", "source"))
+    drawn = with_draws(read_table(spark, folder, "documents"), keep="doc_id")
     taken = (F.col("size") * F.size("draws")).alias("taken")
     return drawn.select("doc.doc_id", "size", "source_size", "target", taken, F.col("draws.shard").alias("shards"))

@@ -201,6 +201,8 @@ def test_mixture_meets_its_targets(spark):
     assert len(shards) == 16
     assert sorted_rows(mixing.mixture(docs).select("doc_id", "text")) == sorted_rows(mixing.mixture(docs.repartition(5)).select("doc_id", "text"))
     assert mixing.mixture(docs.limit(0)).count() == 0
+    joined = mixing.with_draws(docs, keep="doc_id", broadcast_blocks=0)
+    assert sorted_rows(joined) == sorted_rows(mixing.with_draws(docs, keep="doc_id"))
 
 
 def test_tokens_match_the_library(spark):
