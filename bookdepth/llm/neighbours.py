@@ -1,12 +1,19 @@
-"""Approximate nearest neighbours on a graph built by NN-descent.
-
-Distinct vectors are dealt to shards of about ``SHARD``. In each shard, a graph
-starts with random neighbours and improves in rounds: a join brings every slice
-of a shard's nodes together with the shard's graph, so that each node meets the
-neighbours of its neighbours, both ways along the links, and keeps the nearest.
-It ends when a round changes almost nothing. A query then walks each shard's
-graph greedily from a few entry points: it looks at the links of the best nodes
-found so far until none of its ``BEAM`` best has links left to look at.
+"""Approximate nearest neighbours on one graph built by NN-descent.
+
+A node of the graph is a distinct vector with links to the nearest others known
+so far. The first links come from lists of all nodes sorted by the signs of
+random projections, in which near vectors often stand side by side. Then the
+graph improves in rounds: every node sends its vector along its links, so that
+neighbours of one node meet there, are compared, and learn of each other. It
+ends when a round changes almost nothing.
+
+A query is a node too and starts from its own links. In each step it is sent to
+the best nodes found so far that it has not visited, and compared with all that
+link to them, until none of its ``BEAM`` best is left to visit.
+
+Vectors move through Spark's shuffles along links only. How many nodes link to
+one is bounded by the number of dimensions, not by the size of the table, and
+equal vectors are one node, so neither step meets unbounded groups.
 """
 
 from __future__ import annotations
@@ -18,178 +25,216 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from bookdepth.llm.common import read_table
+from bookdepth.llm.common import read_table, runs
 
-SHARD = 12_000
-SLICE = 1_500
 LINKS = 32
 ROUNDS = 12
-BEAM = 320
-ENTRIES = 64
+BEAM = 224
+#: Sorted lists that give the first links, and how many nodes are compared at once in them.
+LISTS, BLOCK = 4, 256
+#: Queries that are sent to one node together.
+TOGETHER = 2048
 SPREAD = 12
+#: A link as it is packed: the other node, how near it is, and whether it was followed before.
+LINK = np.dtype([("node", "<i8"), ("near", "<f4"), ("seen", "?")])
+STATE = "node long, vector binary, links binary, open int"
+FOUND = "node long, links binary"
 
 
 def unit(vectors: np.ndarray) -> np.ndarray:
-    return (vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).astype(np.float32)
-
-
-def random_links(nodes: np.ndarray, size: int, links: int = LINKS) -> np.ndarray:
-    """Random neighbours for some nodes of a shard of ``size``, never the node itself."""
-    draw = np.random.default_rng(int(nodes[0])).integers(0, max(1, size - 1), (len(nodes), min(links, max(1, size - 1))))
-    return (draw + (draw >= nodes[:, None])).clip(max=size - 1).astype(np.int32)
-
-
-def backward(graph: np.ndarray, links: int = LINKS) -> np.ndarray:
-    """Up to ``links`` nodes that link to each node, in random order; the node itself fills gaps."""
-    source, target = np.repeat(np.arange(len(graph)), graph.shape[1]), graph.ravel()
-    order = np.random.default_rng(3).permutation(len(target))
-    order = order[np.argsort(target[order], kind="stable")]
-    sorted_target = target[order]
-    rank = np.arange(len(order)) - np.searchsorted(sorted_target, sorted_target)
-    back = np.repeat(np.arange(len(graph), dtype=np.int32)[:, None], links, axis=1)
-    keep = rank < links
-    back[sorted_target[keep], rank[keep]] = source[order][keep]
-    return back
-
-
-def best_links(x: np.ndarray, nodes: np.ndarray, candidates: np.ndarray, links: int) -> np.ndarray:
-    """The nearest ``links`` distinct candidates of each node, nearest first."""
-    candidates = np.sort(candidates, axis=1)
-    near = np.einsum("ncd,nd->nc", x[candidates], x[nodes])
-    near[:, 1:][candidates[:, 1:] == candidates[:, :-1]] = -9
-    near[candidates == nodes[:, None]] = -9
-    top = np.argpartition(-near, min(links, near.shape[1]) - 1, axis=1)[:, :links]
-    top = np.take_along_axis(top, np.argsort(-np.take_along_axis(near, top, axis=1), axis=1, kind="stable"), axis=1)
-    return np.take_along_axis(candidates, top, axis=1).astype(np.int32)
-
-
-def descend(x: np.ndarray, graph: np.ndarray, nodes: np.ndarray) -> np.ndarray:
-    """One round for some nodes: the best among their neighbours and their neighbours' neighbours."""
-    half = max(4, graph.shape[1] // 2)
-    around = np.concatenate([graph, backward(graph, half)], axis=1)
-    near = np.concatenate([graph[:, :half], backward(graph, half // 2)], axis=1)
-    found = []
-    for i in range(0, len(nodes), 128):
-        part = nodes[i : i + 128]
-        further = near[around[part]].reshape(len(part), -1)
-        found.append(best_links(x, part, np.concatenate([around[part], further], axis=1), graph.shape[1]))
-    return np.concatenate(found)
-
-
-def greedy_search(x: np.ndarray, graph: np.ndarray, queries: np.ndarray, top: int, beam: int = BEAM) -> tuple[np.ndarray, np.ndarray]:
-    """(nodes, inner products) of the best ``top`` nodes found for each query, best first."""
-    links = np.concatenate([graph, backward(graph, graph.shape[1] // 2)], axis=1)
-    n, every = len(queries), np.arange(len(queries))[:, None]
-    entry = np.unique(np.linspace(0, len(x) - 1, min(len(x), ENTRIES)).astype(np.int64))
-    best = np.repeat(entry[None, :], n, axis=0)
-    score, open_ = queries @ x[entry].T, np.ones(best.shape, bool)
-    seen = np.zeros((n, len(x)), bool)
-    seen[:, entry] = True
-    while open_.any():
-        pick = np.argsort(np.where(open_, -score, np.inf), axis=1, kind="stable")[:, :4]
-        live = np.take_along_axis(open_, pick, axis=1)
-        np.put_along_axis(open_, pick, False, axis=1)
-        new = np.where(live[:, :, None], links[np.take_along_axis(best, pick, axis=1)], entry[0]).reshape(n, -1)
-        new.sort(axis=1)
-        fresh = ~seen[every, new]
-        fresh[:, 1:] &= new[:, 1:] != new[:, :-1]
-        seen[every, new] = True
-        near = np.full(new.shape, -np.inf, np.float32)
-        row, column = np.nonzero(fresh)
-        near[row, column] = np.einsum("nd,nd->n", x[new[row, column]], queries[row])
-        best, score, open_ = (np.concatenate(v, axis=1) for v in ((best, new), (score, near), (open_, fresh)))
-        keep = np.argsort(-score, axis=1, kind="stable")[:, :beam]
-        best, score, open_ = (np.take_along_axis(v, keep, axis=1) for v in (best, score, open_))
-    return best[:, :top], score[:, :top]
-
-
-def _arrays(batch: pa.RecordBatch, i: int) -> tuple[np.ndarray, np.ndarray]:
-    """Vectors and graph of the shard in row i; the graph's slices come in order."""
-    x = np.frombuffer(batch.column("vectors")[i].as_buffer(), np.float32).reshape(batch.column("size")[i].as_py(), -1)
-    graph = np.concatenate([np.frombuffer(s["links"], np.int32) for s in batch.column("graph")[i].as_py()])
-    return x, graph.reshape(len(x), -1)
-
-
-def _slice(size: int, part: int) -> np.ndarray:
-    return np.arange(part * SLICE, min(size, (part + 1) * SLICE))
-
-
-def shards_of(distinct: DataFrame) -> DataFrame:
-    """Deals (node, embedding) to shards: (shard, size, nodes, vectors), packed in node order."""
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for shard, rows in zip(batch.column("shard"), batch.column("rows")):
-                nodes = rows.values.field("node").to_numpy()
-                x = rows.values.field("embedding").flatten().to_numpy().astype(np.float32)
-                row = {"shard": shard.as_py(), "size": len(nodes), "nodes": nodes.tobytes(), "vectors": x.tobytes()}
-                yield pa.RecordBatch.from_pylist([row], pa.schema([("shard", pa.int32()), ("size", pa.int32()), ("nodes", pa.binary()), ("vectors", pa.binary())]))
+    return (vectors / np.linalg.norm(vectors.astype(np.float64), axis=1, keepdims=True)).astype(np.float32)
 
-    shards = -(-distinct.count() // SHARD) or 1
-    dealt = distinct.withColumn("shard", F.pmod(F.xxhash64("node", F.lit(1)), F.lit(shards)).cast("int"))
-    rows = dealt.groupBy("shard").agg(F.sort_array(F.collect_list(F.struct("node", "embedding"))).alias("rows"))
-    return rows.mapInArrow(pack, "shard int, size int, nodes binary, vectors binary").checkpoint()
 
+def _packed(column: pa.Array, kind: np.dtype | type) -> tuple[np.ndarray, np.ndarray]:
+    """Values packed in a binary column, and the row of each."""
+    _, offsets, data = column.buffers()
+    at = np.frombuffer(offsets, np.int32)[column.offset : column.offset + len(column) + 1] if len(column) else np.zeros(1, np.int32)
+    values = np.frombuffer(data, np.uint8)[at[0] : at[-1]].view(kind) if at[-1] > at[0] else np.zeros(0, kind)
+    return values, np.repeat(np.arange(len(column)), np.diff(at) // np.dtype(kind).itemsize)
 
-def build_graph(shards: DataFrame, links: int = LINKS, rounds: int = ROUNDS, settled: float = 0.02) -> DataFrame:
-    """(shard, part, links): nearest neighbours of every node, as places in its shard."""
 
-    def start(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _pack(links: np.ndarray, row: np.ndarray, rows: int) -> pa.Array:
+    """A binary column with the links of each row; they come in row order."""
+    offsets = np.searchsorted(row, np.arange(rows + 1)).astype(np.int32) * LINK.itemsize
+    return pa.Array.from_buffers(pa.binary(), rows, [None, pa.py_buffer(offsets), pa.py_buffer(links.tobytes())])
+
+
+def _vectors(column: pa.Array) -> np.ndarray:
+    return _packed(column, np.float32)[0].reshape(len(column), -1)
+
+
+def best_links(links: np.ndarray, row: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """The nearest ``most`` distinct links of each row, nearest first; a link counts as followed if any copy does."""
+    order = np.lexsort((links["node"], row))
+    links, row = links[order], row[order]
+    if not len(links):
+        return links, row
+    first = np.flatnonzero(np.r_[True, (row[1:] != row[:-1]) | (links["node"][1:] != links["node"][:-1])])
+    near, seen = np.maximum.reduceat(links["near"], first), np.logical_or.reduceat(links["seen"], first)
+    links, row = links[first], row[first]
+    links["near"], links["seen"] = near, seen
+    order = np.lexsort((links["node"], -near, row))
+    starts, of = runs(row[order])
+    order = order[np.arange(len(order)) - starts[of] < most]
+    return links[order], row[order]
+
+
+def compare(x: np.ndarray, nodes: np.ndarray, fresh: np.ndarray, worst: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(i, j) of the nodes that met for which j is nearer to i than its worst link; two that met before are left out."""
+    near = x @ x.T
+    better = (near > worst[:, None]) & (fresh[:, None] | fresh[None, :]) & (nodes[:, None] != nodes[None, :])
+    if len(x) > LINKS:
+        near[~better] = -np.inf
+        better &= near >= -np.partition(-near, LINKS - 1, axis=1)[:, LINKS - 1 : LINKS]
+    i, j = np.nonzero(better)
+    return i, j, near[i, j]
+
+
+def meetings(by_place: bool):
+    """Compares nodes that came to one place, or that stand in one block of a sorted list."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = list(zip(*(batch.column(c).to_pylist() for c in ("shard", "part", "size"))))
-            yield result([(s, p, random_links(_slice(n, p), n, links).tobytes(), 1.0) for s, p, n in rows])
+            if not len(batch):
+                continue
+            place, nodes, fresh, worst = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("place", "node", "fresh", "worst"))
+            x = unit(_vectors(batch.column("vector")))
+            starts = runs(place)[0] if by_place else np.zeros(1, np.int64)
+            found = []
+            for a, b in zip(starts, [*starts[1:], len(place)]):
+                for a in range(a, b, BLOCK):
+                    part = slice(a, min(a + BLOCK, b))
+                    if fresh[part].any():
+                        i, j, near = compare(x[part], nodes[part], fresh[part], worst[part])
+                        found.append((i + a, nodes[j + a], near))
+            if found:
+                i, other, near = map(np.concatenate, zip(*found))
+                links = np.zeros(len(i), LINK)
+                links["node"], links["near"] = other, near
+                some, row = np.unique(i, return_inverse=True)
+                yield pa.RecordBatch.from_arrays([pa.array(nodes[some]), _pack(links, row, len(some))], ["node", "links"])
+
+    return run
+
+
+def _listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Places of every node in the sorted lists: the signs of 32 random projections."""
+    for batch in batches:
+        x = _vectors(batch.column("vector"))
+        if not len(x):
+            continue
+        for number in range(LISTS):
+            signs = x @ np.random.default_rng(number).normal(size=(x.shape[1], 32)) > 0
+            place = (signs @ (1 << np.arange(32))) | number << 32
+            yield _messages(place, batch.column("node"), np.ones(len(x), bool), np.full(len(x), -np.inf), batch.column("vector"))
+
+
+def _messages(place: np.ndarray, node: pa.Array, fresh: np.ndarray, worst: np.ndarray, vector: pa.Array) -> pa.RecordBatch:
+    columns = [pa.array(place, pa.int64()), node, pa.array(fresh), pa.array(worst.astype(np.float32)), vector]
+    return pa.RecordBatch.from_arrays(columns, ["place", "node", "fresh", "worst", "vector"])
+
+
+def sent(states: DataFrame, most: int, visits: bool = False) -> DataFrame:
+    """Every node's vector at each node that it links to, and at itself; for ``visits``, only where it has not been."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for at in range(0, len(whole), 500):
+                batch = whole.slice(at, 500)
+                links, row = _packed(batch.column("links"), LINK)
+                worst = np.full(len(batch), -np.inf, np.float32)
+                full = np.bincount(row, minlength=len(batch)) >= most
+                np.minimum.at(low := np.full(len(batch), np.inf, np.float32), row, links["near"])
+                worst[full] = low[full]
+                place, fresh = links["node"], ~links["seen"]
+                if visits:
+                    place, row, fresh = place[fresh], row[fresh], fresh[fresh]
+                else:
+                    place, row = np.r_[place, batch.column("node").to_numpy()], np.r_[row, np.arange(len(batch))]
+                    fresh = np.r_[fresh, np.zeros(len(batch), bool)]
+                yield _messages(place, batch.column("node").take(pa.array(row)), fresh, worst[row], batch.column("vector").take(pa.array(row)))
+
+    return states.mapInArrow(run, "place long, node long, fresh boolean, worst float, vector binary")
+
+
+def with_links(states: DataFrame, found: DataFrame, most: int) -> DataFrame:
+    """The states with the best of their links and those found. What they had before counts as followed."""
 
-    def improve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for i in range(len(batch)):
-                x, graph = _arrays(batch, i)
-                nodes = _slice(len(x), part := batch.column("part")[i].as_py())
-                new = descend(unit(x), graph, nodes)
-                both = np.sort(np.concatenate([new, graph[nodes]], axis=1), axis=1)
-                moved = 1 - (both[:, 1:] == both[:, :-1]).mean() * (both.shape[1] - 1) / new.shape[1]
-                yield result([(batch.column("shard")[i].as_py(), part, new.tobytes(), float(moved))])
-
-    def result(rows: list[tuple]) -> pa.RecordBatch:
-        kinds = {"shard": pa.int32(), "part": pa.int32(), "links": pa.binary(), "moved": pa.float64()}
-        return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows) if rows else [()] * 4, kinds.values())], list(kinds))
-
-    schema = "shard int, part int, links binary, moved double"
-    parts = shards.select("shard", "size", F.explode(F.sequence(F.lit(0), F.floor((F.col("size") - 1) / SLICE).cast("int"))).alias("part"))
-    graph = parts.mapInArrow(start, schema).checkpoint()
+            lists = batch.column("lists")
+            of = np.repeat(np.arange(len(batch)), lists.value_lengths().to_numpy(zero_copy_only=False))
+            parts = lists.flatten()
+            links, part = _packed(parts.field("links"), LINK)
+            links = links.copy()
+            links["seen"] = parts.field("old").to_numpy(zero_copy_only=False)[part]
+            links, row = best_links(links, of[part], most)
+            open_ = np.bincount(row[~links["seen"]], minlength=len(batch))
+            columns = [batch.column("node"), batch.column("vector"), _pack(links, row, len(batch)), pa.array(open_, pa.int32())]
+            yield pa.RecordBatch.from_arrays(columns, ["node", "vector", "links", "open"])
+
+    rows = states.select("node", "vector", "links", F.lit(True).alias("old"))
+    rows = rows.unionByName(found.select("node", F.lit(None).cast("binary").alias("vector"), "links", F.lit(False).alias("old")))
+    rows = rows.groupBy("node").agg(F.max("vector").alias("vector"), F.collect_list(F.struct("old", "links")).alias("lists"))
+    return rows.mapInArrow(run, STATE).checkpoint()
+
+
+def build_graph(nodes: DataFrame, rounds: int = ROUNDS, settled: float = 0.05) -> DataFrame:
+    """(node, vector, links, open) for each (node, vector): its nearest ``LINKS`` others by angle."""
+    states = nodes.select("node", "vector", F.lit(b"").alias("links"))
+    lists = nodes.mapInArrow(_listed, "place long, node long, fresh boolean, worst float, vector binary")
+    lists = lists.repartitionByRange("place", "node").sortWithinPartitions("place", "node")
+    states = with_links(states, lists.mapInArrow(meetings(by_place=False), FOUND), LINKS)
     for _ in range(rounds):
-        whole = with_graph(shards, graph)
-        graph = graph.select("shard", "part").join(whole, "shard").repartition("shard", "part").mapInArrow(improve, schema).checkpoint()
-        if (graph.agg(F.avg("moved")).first()[0] or 0) < settled:
+        met = sent(states, LINKS).repartition("place").sortWithinPartitions("place").mapInArrow(meetings(by_place=True), FOUND)
+        states = with_links(states, met, LINKS)
+        if (states.agg(F.avg("open")).first()[0] or 0) < settled * LINKS:
             break
-    return graph
+    return states
 
 
-def with_graph(shards: DataFrame, graph: DataFrame) -> DataFrame:
-    slices = graph.groupBy("shard").agg(F.sort_array(F.collect_list(F.struct("part", "links"))).alias("graph"))
-    return shards.join(slices, "shard")
+def _visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compares the queries sent to a node with all nodes that link to it."""
+    for batch in batches:
+        for asked, linked in zip(batch.column("asked"), batch.column("linked")):
+            asked, linked = asked.values, linked.values
+            near = _vectors(asked.field("vector")) @ _vectors(linked.field("vector")).T
+            row, other = np.nonzero(near > asked.field("worst").to_numpy()[:, None])
+            links = np.zeros(len(row), LINK)
+            links["node"], links["near"] = linked.field("node").to_numpy()[other], near[row, other]
+            yield pa.RecordBatch.from_arrays([asked.field("node"), _pack(links, row, len(asked))], ["node", "links"])
 
 
-def search(shards: DataFrame, graph: DataFrame, queries: DataFrame, top: int, block: int = 256) -> DataFrame:
-    """(query, node, near) of the best ``top`` nodes of each shard for each (node, embedding) in ``queries``."""
+def search(graph: DataFrame, queries: DataFrame, beam: int = BEAM) -> DataFrame:
+    """(query, node, near) of the best ``beam`` nodes by inner product found for each (node) in ``queries``."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def start(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for i in range(len(batch)):
-                x, links = _arrays(batch, i)
-                asked = batch.column("asked")[i].values
-                vectors = asked.field("embedding").flatten().to_numpy().astype(np.float32).reshape(-1, x.shape[1])
-                found, near = greedy_search(x, links, vectors, top)
-                keep = np.isfinite(near).ravel()
-                nodes = np.frombuffer(batch.column("nodes")[i].as_buffer(), np.int64)[found.ravel()]
-                query = np.repeat(asked.field("node").to_numpy(), found.shape[1])
-                columns = [pa.array(c[keep]) for c in (query, nodes, near.ravel().astype(np.float64))]
-                yield pa.RecordBatch.from_arrays(columns, ["query", "node", "near"])
-
-    blocks = -(-queries.count() // block) or 1
-    asked = queries.withColumn("block", F.pmod(F.xxhash64("node", F.lit(2)), F.lit(blocks)))
-    asked = asked.groupBy("block").agg(F.collect_list(F.struct("node", "embedding")).alias("asked"))
-    everywhere = asked.withColumn("shard", F.explode(F.lit([r[0] for r in shards.select("shard").collect()]).cast("array<int>")))
-    return everywhere.join(with_graph(shards, graph), "shard").repartition("shard", "block").mapInArrow(run, "query long, node long, near double")
+            links, row = _packed(batch.column("links"), LINK)
+            links = links.copy()
+            links["near"], links["seen"] = -np.inf, False
+            yield pa.RecordBatch.from_arrays([batch.column("node"), batch.column("vector"), _pack(links, row, len(batch)), batch.column("open")], ["node", "vector", "links", "open"])
+
+    def result(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            links, row = _packed(batch.column("links"), LINK)
+            columns = [batch.column("node").take(pa.array(row)), pa.array(links["node"].copy()), pa.array(links["near"].astype(np.float64))]
+            yield pa.RecordBatch.from_arrays(columns, ["query", "node", "near"])
+
+    linked = sent(graph, LINKS).groupBy("place").agg(F.collect_list(F.struct("node", "vector")).alias("linked")).checkpoint()
+    states = graph.join(queries, "node", "left_semi").mapInArrow(start, STATE).checkpoint()
+    groups = F.pmod(F.xxhash64("node"), F.lit(-(-states.count() // TOGETHER) or 1))
+    while True:
+        asked = sent(states, beam, visits=True).groupBy("place", groups.alias("group")).agg(F.collect_list(F.struct("node", "worst", "vector")).alias("asked"))
+        states = with_links(states, asked.join(linked, "place").select("asked", "linked").mapInArrow(_visit, FOUND), beam)
+        if not states.agg(F.sum("open")).first()[0]:
+            return states.mapInArrow(result, "query long, node long, near double")
+
+
+def _as_binary(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        vectors = [v.values.to_numpy().astype(np.float32).tobytes() for v in batch.column("embedding")]
+        yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array(vectors, pa.binary())], ["node", "vector"])
 
 
 def nearest_neighbours(vectors: DataFrame, is_query: F.Column, top: int = 20) -> DataFrame:
@@ -209,9 +254,8 @@ def nearest_neighbours(vectors: DataFrame, is_query: F.Column, top: int = 20) ->
     distinct = rows.groupBy("node").agg(F.any_value("embedding").alias("embedding")).checkpoint()
     ids = rows.select("node", "vec_id").distinct()
     asked = ids.where(is_query)
-    queries = distinct.join(asked.select("node").distinct(), "node", "left_semi")
-    shards = shards_of(distinct)
-    found = search(shards, build_graph(shards), queries, top + 1)
+    graph = build_graph(distinct.mapInArrow(_as_binary, "node long, vector binary"))
+    found = search(graph, asked.select("node").distinct(), max(BEAM, 3 * top))
 
     best = lambda by, *order: F.row_number().over(Window.partitionBy(*by).orderBy(*order)) <= top + 1
     found = found.withColumn("keep", F.row_number().over(Window.partitionBy("query").orderBy(F.desc("near"), "node"))).where(F.col("keep") <= 2 * top)
