@@ -25,26 +25,26 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from bookdepth.llm.common import read_table, runs
+from bookdepth.llm.common import read_table, runs, task_count
 
 LINKS = 32
 ROUNDS = 12
 BEAM = 224
 #: Sorted lists that give the first links, and how many nodes are compared at once in them.
 LISTS, BLOCK = 4, 256
+#: How many others a node learns of at most where it meets them.
+TOLD = 12
 #: Queries that are sent to one node together.
 TOGETHER = 2048
 SPREAD = 12
 #: A link as it is packed: the other node, how near it is, and whether it was followed before.
 LINK = np.dtype([("node", "<i8"), ("near", "<f4"), ("seen", "?")])
-STATE = "node long, vector binary, links binary, open int"
+#: A node with its direction as half-precision numbers, its length and its packed links.
+STATE = "node long, vector binary, length float, links binary, open int"
+MESSAGE = "place long, node long, fresh boolean, worst float, length float, vector binary"
 FOUND = "node long, links binary"
 
 
-def unit(vectors: np.ndarray) -> np.ndarray:
-    return (vectors / np.linalg.norm(vectors.astype(np.float64), axis=1, keepdims=True)).astype(np.float32)
-
-
 def _packed(column: pa.Array, kind: np.dtype | type) -> tuple[np.ndarray, np.ndarray]:
     """Values packed in a binary column, and the row of each."""
     _, offsets, data = column.buffers()
@@ -60,7 +60,7 @@ def _pack(links: np.ndarray, row: np.ndarray, rows: int) -> pa.Array:
 
 
 def _vectors(column: pa.Array) -> np.ndarray:
-    return _packed(column, np.float32)[0].reshape(len(column), -1)
+    return _packed(column, np.float16)[0].reshape(len(column), -1).astype(np.float32)
 
 
 def best_links(links: np.ndarray, row: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
@@ -83,9 +83,9 @@ def compare(x: np.ndarray, nodes: np.ndarray, fresh: np.ndarray, worst: np.ndarr
     """(i, j) of the nodes that met for which j is nearer to i than its worst link; two that met before are left out."""
     near = x @ x.T
     better = (near > worst[:, None]) & (fresh[:, None] | fresh[None, :]) & (nodes[:, None] != nodes[None, :])
-    if len(x) > LINKS:
+    if len(x) > TOLD:
         near[~better] = -np.inf
-        better &= near >= -np.partition(-near, LINKS - 1, axis=1)[:, LINKS - 1 : LINKS]
+        better &= near >= -np.partition(-near, TOLD - 1, axis=1)[:, TOLD - 1 : TOLD]
     i, j = np.nonzero(better)
     return i, j, near[i, j]
 
@@ -98,7 +98,7 @@ def meetings(by_place: bool):
             if not len(batch):
                 continue
             place, nodes, fresh, worst = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("place", "node", "fresh", "worst"))
-            x = unit(_vectors(batch.column("vector")))
+            x = _vectors(batch.column("vector"))
             starts = runs(place)[0] if by_place else np.zeros(1, np.int64)
             found = []
             for a, b in zip(starts, [*starts[1:], len(place)]):
@@ -126,12 +126,13 @@ def _listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number in range(LISTS):
             signs = x @ np.random.default_rng(number).normal(size=(x.shape[1], 32)) > 0
             place = (signs @ (1 << np.arange(32))) | number << 32
-            yield _messages(place, batch.column("node"), np.ones(len(x), bool), np.full(len(x), -np.inf), batch.column("vector"))
+            yield _messages(batch, np.arange(len(x)), place, np.ones(len(x), bool), np.full(len(x), -np.inf))
 
 
-def _messages(place: np.ndarray, node: pa.Array, fresh: np.ndarray, worst: np.ndarray, vector: pa.Array) -> pa.RecordBatch:
-    columns = [pa.array(place, pa.int64()), node, pa.array(fresh), pa.array(worst.astype(np.float32)), vector]
-    return pa.RecordBatch.from_arrays(columns, ["place", "node", "fresh", "worst", "vector"])
+def _messages(batch: pa.RecordBatch, row: np.ndarray, place: np.ndarray, fresh: np.ndarray, worst: np.ndarray) -> pa.RecordBatch:
+    node, length, vector = (batch.column(c).take(pa.array(row)) for c in ("node", "length", "vector"))
+    columns = [pa.array(place, pa.int64()), node, pa.array(fresh), pa.array(worst.astype(np.float32)), length, vector]
+    return pa.RecordBatch.from_arrays(columns, ["place", "node", "fresh", "worst", "length", "vector"])
 
 
 def sent(states: DataFrame, most: int, visits: bool = False) -> DataFrame:
@@ -152,9 +153,9 @@ def sent(states: DataFrame, most: int, visits: bool = False) -> DataFrame:
                 else:
                     place, row = np.r_[place, batch.column("node").to_numpy()], np.r_[row, np.arange(len(batch))]
                     fresh = np.r_[fresh, np.zeros(len(batch), bool)]
-                yield _messages(place, batch.column("node").take(pa.array(row)), fresh, worst[row], batch.column("vector").take(pa.array(row)))
+                yield _messages(batch, row, place, fresh, worst[row])
 
-    return states.mapInArrow(run, "place long, node long, fresh boolean, worst float, vector binary")
+    return states.mapInArrow(run, MESSAGE)
 
 
 def with_links(states: DataFrame, found: DataFrame, most: int) -> DataFrame:
@@ -170,19 +171,19 @@ def with_links(states: DataFrame, found: DataFrame, most: int) -> DataFrame:
             links["seen"] = parts.field("old").to_numpy(zero_copy_only=False)[part]
             links, row = best_links(links, of[part], most)
             open_ = np.bincount(row[~links["seen"]], minlength=len(batch))
-            columns = [batch.column("node"), batch.column("vector"), _pack(links, row, len(batch)), pa.array(open_, pa.int32())]
-            yield pa.RecordBatch.from_arrays(columns, ["node", "vector", "links", "open"])
+            columns = [*(batch.column(c) for c in ("node", "vector", "length")), _pack(links, row, len(batch)), pa.array(open_, pa.int32())]
+            yield pa.RecordBatch.from_arrays(columns, ["node", "vector", "length", "links", "open"])
 
-    rows = states.select("node", "vector", "links", F.lit(True).alias("old"))
-    rows = rows.unionByName(found.select("node", F.lit(None).cast("binary").alias("vector"), "links", F.lit(False).alias("old")))
-    rows = rows.groupBy("node").agg(F.max("vector").alias("vector"), F.collect_list(F.struct("old", "links")).alias("lists"))
+    rows = states.select("node", "vector", "length", "links", F.lit(True).alias("old"))
+    rows = rows.unionByName(found.select("node", "links", F.lit(False).alias("old")), allowMissingColumns=True)
+    rows = rows.groupBy("node").agg(F.max("vector").alias("vector"), F.max("length").alias("length"), F.collect_list(F.struct("old", "links")).alias("lists"))
     return rows.mapInArrow(run, STATE).checkpoint()
 
 
-def build_graph(nodes: DataFrame, rounds: int = ROUNDS, settled: float = 0.05) -> DataFrame:
-    """(node, vector, links, open) for each (node, vector): its nearest ``LINKS`` others by angle."""
-    states = nodes.select("node", "vector", F.lit(b"").alias("links"))
-    lists = nodes.mapInArrow(_listed, "place long, node long, fresh boolean, worst float, vector binary")
+def build_graph(nodes: DataFrame, rounds: int = ROUNDS, settled: float = 0.1) -> DataFrame:
+    """The nearest ``LINKS`` others by angle of each (node, vector, length)."""
+    states = nodes.select("node", "vector", "length", F.lit(b"").alias("links"))
+    lists = nodes.mapInArrow(_listed, MESSAGE)
     lists = lists.repartitionByRange("place", "node").sortWithinPartitions("place", "node")
     states = with_links(states, lists.mapInArrow(meetings(by_place=False), FOUND), LINKS)
     for _ in range(rounds):
@@ -198,7 +199,7 @@ def _visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for asked, linked in zip(batch.column("asked"), batch.column("linked")):
             asked, linked = asked.values, linked.values
-            near = _vectors(asked.field("vector")) @ _vectors(linked.field("vector")).T
+            near = _vectors(asked.field("vector")) @ _vectors(linked.field("vector")).T * linked.field("length").to_numpy()
             row, other = np.nonzero(near > asked.field("worst").to_numpy()[:, None])
             links = np.zeros(len(row), LINK)
             links["node"], links["near"] = linked.field("node").to_numpy()[other], near[row, other]
@@ -206,14 +207,17 @@ def _visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def search(graph: DataFrame, queries: DataFrame, beam: int = BEAM) -> DataFrame:
-    """(query, node, near) of the best ``beam`` nodes by inner product found for each (node) in ``queries``."""
+    """(query, node, near) of the best ``beam`` nodes found for each node in ``queries``, by inner product with its direction.
+
+    Who links to whom is dealt out by node once and kept so: steps move only queries and what they find.
+    """
 
     def start(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             links, row = _packed(batch.column("links"), LINK)
             links = links.copy()
             links["near"], links["seen"] = -np.inf, False
-            yield pa.RecordBatch.from_arrays([batch.column("node"), batch.column("vector"), _pack(links, row, len(batch)), batch.column("open")], ["node", "vector", "links", "open"])
+            yield batch.set_column(batch.schema.get_field_index("links"), "links", _pack(links, row, len(batch)))
 
     def result(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -221,20 +225,26 @@ def search(graph: DataFrame, queries: DataFrame, beam: int = BEAM) -> DataFrame:
             columns = [batch.column("node").take(pa.array(row)), pa.array(links["node"].copy()), pa.array(links["near"].astype(np.float64))]
             yield pa.RecordBatch.from_arrays(columns, ["query", "node", "near"])
 
-    linked = sent(graph, LINKS).groupBy("place").agg(F.collect_list(F.struct("node", "vector")).alias("linked")).checkpoint()
+    tasks = task_count(graph.sparkSession)
+    linked = sent(graph, LINKS).repartition(tasks, "place").groupBy("place").agg(F.collect_list(F.struct("node", "length", "vector")).alias("linked")).persist()
     states = graph.join(queries, "node", "left_semi").mapInArrow(start, STATE).checkpoint()
     groups = F.pmod(F.xxhash64("node"), F.lit(-(-states.count() // TOGETHER) or 1))
     while True:
-        asked = sent(states, beam, visits=True).groupBy("place", groups.alias("group")).agg(F.collect_list(F.struct("node", "worst", "vector")).alias("asked"))
+        asked = sent(states, beam, visits=True).repartition(tasks, "place").groupBy("place", groups.alias("group")).agg(F.collect_list(F.struct("node", "worst", "vector")).alias("asked"))
         states = with_links(states, asked.join(linked, "place").select("asked", "linked").mapInArrow(_visit, FOUND), beam)
         if not states.agg(F.sum("open")).first()[0]:
+            linked.unpersist()
             return states.mapInArrow(result, "query long, node long, near double")
 
 
-def _as_binary(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _directions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        vectors = [v.values.to_numpy().astype(np.float32).tobytes() for v in batch.column("embedding")]
-        yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array(vectors, pa.binary())], ["node", "vector"])
+        vectors = [v.values.to_numpy() for v in batch.column("embedding")]
+        largest = [np.abs(v).max() for v in vectors]
+        lengths = [np.linalg.norm(v / m) * m for v, m in zip(vectors, largest)]
+        packed = [(v / m / np.linalg.norm(v / m)).astype(np.float16).tobytes() for v, m in zip(vectors, largest)]
+        columns = [batch.column("node"), pa.array(packed, pa.binary()), pa.array(np.array(lengths).clip(max=1e38), pa.float32())]
+        yield pa.RecordBatch.from_arrays(columns, ["node", "vector", "length"])
 
 
 def nearest_neighbours(vectors: DataFrame, is_query: F.Column, top: int = 20) -> DataFrame:
@@ -254,7 +264,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: F.Column, top: int = 20) ->
     distinct = rows.groupBy("node").agg(F.any_value("embedding").alias("embedding")).checkpoint()
     ids = rows.select("node", "vec_id").distinct()
     asked = ids.where(is_query)
-    graph = build_graph(distinct.mapInArrow(_as_binary, "node long, vector binary"))
+    graph = build_graph(distinct.mapInArrow(_directions, "node long, vector binary, length float"))
     found = search(graph, asked.select("node").distinct(), max(BEAM, 3 * top))
 
     best = lambda by, *order: F.row_number().over(Window.partitionBy(*by).orderBy(*order)) <= top + 1
