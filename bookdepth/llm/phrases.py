@@ -24,12 +24,11 @@ from pyspark.sql import functions as F
 
 from bookdepth.llm import postings
 from bookdepth.llm.common import ids as id_array
-from bookdepth.llm.common import read_table, runs, text_blocks
+from bookdepth.llm.common import read_table, text_blocks
 
 BLOCK = 18
 WINDOW = 2 * BLOCK - 1
-STEP = 0x9E3779B97F4A7C15
-BACK = np.uint64(pow(STEP, -1, 2**64))
+ODD = np.uint64(0x9E3779B97F4A7C15)
 LETTERS = np.random.default_rng(12).integers(0, 2**63, 256, dtype=np.uint64)
 BLANK = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 
@@ -40,29 +39,35 @@ def _mix(x: np.ndarray) -> np.ndarray:
 
 
 def word_hashes(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of every word of the texts in ``raw``, and the word number at which each text starts."""
+    """Hash of every word of the texts in ``raw``, and the word number at which each text starts.
+
+    Each letter counts by its place in the word, so that no two orders of letters cancel out.
+    """
     word = np.r_[False, ~BLANK[raw], False]
     edge = np.zeros(len(raw) + 1, bool)
     edge[offsets] = True
     starts = np.flatnonzero(word[1:] & (~word[:-1] | edge))
-    ends = np.flatnonzero(word[:-1] & (~word[1:] | edge))
-    power = np.full(len(raw) + 1, np.uint64(STEP))
-    power[0] = 1
-    upto = np.r_[np.uint64(0), np.cumsum(LETTERS[raw] * np.cumprod(power)[:-1])]
-    power[1:] = BACK
-    return _mix((upto[ends] - upto[starts]) * np.cumprod(power)[starts]), np.searchsorted(starts, offsets)
+    sizes = np.flatnonzero(word[:-1] & (~word[1:] | edge)) - starts
+    first = np.cumsum(sizes) - sizes
+    letters = LETTERS[raw[word[1:-1]]]
+    letters += (np.arange(len(letters)) - np.repeat(first, sizes)).astype(np.uint64) * ODD
+    return _mix(np.add.reduceat(_mix(letters), first)), np.searchsorted(starts, offsets)
 
 
 def sequences(words: np.ndarray, length: int) -> np.ndarray:
-    """Hash of every run of ``length`` words."""
+    """Hash of every run of ``length`` words.
+
+    Every union of two runs is mixed anew. Weighted sums alone would give words
+    at different places the same weight, and so runs that swap them one hash.
+    """
     whole, run, width, done = None, words, 1, 0
     while True:
         if length & width:
-            whole = run if whole is None else whole[: max(0, len(run) - done)] * np.uint64(STEP + 2 * width) + run[done:][: len(whole)]
+            whole = run if whole is None else _mix(whole[: max(0, len(run) - done)] * ODD + run[done:][: len(whole)])
             done += width
         if done == length:
-            return _mix(whole[: max(0, len(words) - length + 1)])
-        run = run[:-width] * np.uint64(STEP + 4 * width) + run[width:]
+            return whole[: max(0, len(words) - length + 1)]
+        run = _mix(run[:-width] * ODD + run[width:])
         width *= 2
 
 
@@ -77,10 +82,11 @@ def _rolling(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray, np.ndarra
 def _met(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """One place of each key, in order, and for every place whether another has its key."""
     order = np.argsort(keys, kind="stable")
-    starts, of = runs(keys[order])
+    ordered, new, last = keys[order], np.ones(len(keys), bool), np.ones(len(keys), bool)
+    new[1:] = last[:-1] = ordered[1:] != ordered[:-1]
     again = np.empty(len(keys), bool)
-    again[order] = (np.diff(np.r_[starts, len(order)]) > 1)[of]
-    return np.sort(order[starts]), again
+    again[order] = ~(new & last)
+    return np.sort(order[new]), again
 
 
 def _probes(texts: DataFrame, buckets: int) -> DataFrame:
@@ -90,18 +96,25 @@ def _probes(texts: DataFrame, buckets: int) -> DataFrame:
             for row, words, text, place in _rolling(batch):
                 n = max(0, len(words) - BLOCK + 1)
                 inside = text[:n] == text[len(words) - n :]
-                found.append((text[:n][inside] + row, place[:n][inside].astype(np.uint32), sequences(words, BLOCK)[:n][inside]))
+                doc = (text[:n][inside] + row).astype(np.int32)
+                found.append((doc, place[:n][inside].astype(np.uint32), sequences(words, BLOCK)[:n][inside]))
             if found:
                 doc, place, key = map(np.concatenate, zip(*found))
+                found.clear()
                 ids, twins = id_array(batch, "id"), batch.column("twin").to_numpy()
                 one, again = _met(key)
-                values = {"place": place[one], "key": np.maximum(key[one] >> np.uint64(32), 1).astype(np.uint32)}
-                yield postings.pack((key[one] % np.uint64(buckets)).astype(np.int32), doc[one], ids, twins, values)
+                # Only a block's place is asked for. The others say 1, of the first text, which takes no room.
+                block = place[one] % BLOCK == 0
+                one = np.r_[one[~block], one[block]]
+                of, at = doc[one], place[one]
+                of[: len(one) - block.sum()], at[: len(one) - block.sum()] = 0, 1
+                values = {"place": at, "key": np.maximum(key[one] >> np.uint64(32), 1).astype(np.uint32)}
+                yield postings.pack((key[one] % np.uint64(buckets)).astype(np.int32), of, ids, twins, values)
                 hit = np.flatnonzero(again & (place % BLOCK == 0))
                 values = {"place": place[hit], "key": np.zeros(len(hit), np.uint32)}
                 yield postings.pack(((ids ^ twins)[doc[hit]] % buckets).astype(np.int32), doc[hit], ids, twins, values)
 
-    return texts.mapInArrow(run, postings.schema("place", "key")).repartition(buckets, "bucket")
+    return texts.mapInArrow(run, postings.schema("place", "key")).repartitionById(buckets, F.col("bucket"))
 
 
 def _hits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -138,20 +151,22 @@ def _windows(texts: DataFrame, buckets: int) -> DataFrame:
                 while 2 * width <= BLOCK:
                     least, width = np.minimum(least[:-width], least[width:]), 2 * width
                 least = np.minimum(least[:n], least[BLOCK - width :][:n])
-                found.append((text[keep] + row, place[keep].astype(np.uint32), sequences(words, WINDOW)[keep], least[keep]))
+                bucket = (least[keep] % np.uint64(buckets)).astype(np.int32)
+                found.append(((text[keep] + row).astype(np.int32), place[keep].astype(np.uint32), sequences(words, WINDOW)[keep], bucket))
             if found:
-                doc, place, key, least = map(np.concatenate, zip(*found))
+                doc, place, key, bucket = map(np.concatenate, zip(*found))
+                found.clear()
                 ids, twins = id_array(batch, "id"), batch.column("twin").to_numpy()
                 one, again = _met(key)
                 values = {"place": place[one], "key": key[one], "number": np.zeros(len(one), np.uint32)}
-                yield postings.pack((least[one] % np.uint64(buckets)).astype(np.int32), doc[one], ids, twins, values)
+                yield postings.pack(bucket[one], doc[one], ids, twins, values)
                 at = np.flatnonzero(again)
                 start, number = _side_by_side(place[at], doc[at])
                 at = at[start]
                 values = {"place": place[at], "key": np.zeros(len(at), np.uint64), "number": number.astype(np.uint32)}
                 yield postings.pack(((ids ^ twins)[doc[at]] % buckets).astype(np.int32), doc[at], ids, twins, values)
 
-    return texts.mapInArrow(run, postings.schema("place", "key", "number")).repartition(buckets, "bucket")
+    return texts.mapInArrow(run, postings.schema("place", "key", "number")).repartitionById(buckets, F.col("bucket"))
 
 
 def _side_by_side(place: np.ndarray, *text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

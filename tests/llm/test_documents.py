@@ -158,6 +158,18 @@ def test_repeated_phrases(spark):
     assert sorted_rows(cut.selectExpr("doc_id", "coalesce(text, '')")) == sorted(left, key=repr)
 
 
+def test_phrases_that_differ_in_order_only_are_kept(spark):
+    """Texts made up so that sums over letters or words can't tell them apart."""
+    start, end = ([f"{c}{i}" for i in range(20)] for c in "ab")
+    swapped = [" ".join([first, *pair, *start, *end]) for first, pair in (("c", ["x", "y"]), ("d", ["y", "x"]))]
+    word = "a"
+    while len(word) < 4096:
+        word += word.translate(str.maketrans("ab", "ba"))
+    long = [" ".join([*end[:17], w, *start[:17]]) for w in (word, word.translate(str.maketrans("ab", "ba")))]
+    docs = frame(spark, [(i, t, "s") for i, t in enumerate([*swapped, *long])])
+    assert {r.doc_id: r.n_removed for r in phrases.phrase_summaries(docs).collect()} == {0: 40, 1: 40, 2: 0, 3: 0}
+
+
 def test_places_of_a_common_phrase_do_not_meet_by_key(spark):
     phrase = " ".join(f"w{i}" for i in range(60))
     docs = frame(spark, [(i, f"a{i} b{i} {phrase} c{i}", "s") for i in range(500)]).coalesce(1)
