@@ -113,7 +113,7 @@ def _postings(texts: DataFrame, buckets: int) -> DataFrame:
                 values = {"start": start, "size": size, "lane": lane, "piece": piece, "before": before, "behind": behind}
                 yield postings.pack(bucket, doc, id_array(batch, "id"), batch.column("twin").to_numpy(), values)
 
-    return texts.mapInArrow(run, postings.schema("start", "size", "lane", "piece", "before", "behind")).repartition(buckets, "bucket")
+    return texts.mapInArrow(run, postings.schema("start", "size", "lane", "piece", "before", "behind")).repartitionById(buckets, F.col("bucket"))
 
 
 def _partly_shared(side: np.ndarray, piece: np.ndarray, ids: np.ndarray) -> np.ndarray:
@@ -298,7 +298,7 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
     settled = _postings(texts, buckets).mapInArrow(_settle, "id long, twin int, span long, lane int, part int").checkpoint()
     asked = settled.where("span % 2 = 1").groupBy("id", "twin").agg(F.collect_set(F.struct("lane", "part", "span")).alias("asked"))
     pieces = texts.join(asked, ["id", "twin"]).mapInArrow(_cut_pieces, "lane int, part int, id long, twin int, start long, piece binary")
-    compared = _compare(pieces, buckets).repartition(buckets, "bucket").mapInArrow(_first_owners, "id long, twin int, span long")
+    compared = _compare(pieces, buckets).repartitionById(buckets, F.col("bucket")).mapInArrow(_first_owners, "id long, twin int, span long")
     return settled.where("span % 2 = 0").select("id", "twin", "span").unionByName(compared)
 
 
