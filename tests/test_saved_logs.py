@@ -82,7 +82,7 @@ def test_deltas_of_records_dated_ahead_come_in_one_row(spark, folder, files):
 def test_late_records_are_listed_however_late_they_land(spark, folder):
     for i, received in enumerate([at(3, 18, 0), at(3, 13, 0), at(5, 9, 0)]):
         write(spark, [record(i, "12:00:00", received)] * 2, f"{folder}/feed")
-    late = order_stream.late_records(order_stream.feed_stream(spark, f"{folder}/feed"))
+    late = order_stream.late_records(order_stream.feed_stream(spark, f"{folder}/feed", 1))
     order_stream.append_to_parquet(late, f"{folder}/late", f"{folder}/at")
     assert sorted(r.record_no for r in spark.read.parquet(f"{folder}/late").collect()) == [0, 1, 2]
 
@@ -157,3 +157,12 @@ def test_live_series_after_a_restart_and_its_correction(spark, folder):
     assert changed.count() > 0 and len(saved.commits()) == 2
     assert saved.current().count() == final.count() and saved.current().exceptAll(final).count() == 0
     assert restatements.restate(saved, log).count() == 0 and len(saved.commits()) == 2
+
+
+def test_small_files_of_a_backlog_share_a_batch(spark, folder):
+    for i in range(3):
+        write(spark, [record(i, "12:00:00", at(3, 12, i))], f"{folder}/feed")
+    sizes = []
+    feed = order_stream.feed_stream(spark, f"{folder}/feed")
+    order_stream.run_to_end((feed.writeStream.foreachBatch(lambda batch, _: sizes.append(batch.count())), f"{folder}/at"))
+    assert sizes == [3]
