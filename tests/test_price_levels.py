@@ -7,6 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from bookdepth.operators import grid
 from bookdepth.plans import depth, prices, repair, snapshots
 from bookdepth.sources.tables import Tables
 from conftest import table_folder
@@ -88,3 +89,25 @@ def test_forecast_learns_from_earlier_days_only(spark):
         expected.append((m["security_code"], m["session_date"], m["k"], chance))
     got = prices.next_mid_move(spark, table_folder("sf0.001")).select("security_code", "session_date", "t_us", "up_chance")
     assert rows_of(got) == sorted(expected, key=repr)
+
+
+def test_best_levels_are_the_same_however_ticks_are_cut(spark, monkeypatch):
+    monkeypatch.setattr(grid, "REGION_BITS", 2)
+    rnd, key = random.Random(5), ["code"]
+    changes = {}  # (side, price) -> {tick: depth}
+    for side in "BS":
+        for price in range(6):
+            ticks = sorted(rnd.sample(range(80), 9))
+            changes[side, price] = {k: rnd.choice([0, 3, 7]) for k in ticks}
+    schema = "code string, buysell string, price bigint, k bigint, depth bigint, orders bigint"
+    rows = [("A", s, p, k, d, 1) for (s, p), at in changes.items() for k, d in at.items()]
+    g = grid.Grid(0, 79, 1)
+    levels = grid.with_grid(spark.createDataFrame(rows, schema), g)
+    series = grid.with_grid(spark.createDataFrame([("A",), ("quiet",)], "code string"), g)
+    expected, moved = [("quiet", 0, 80, None, None)], sorted({0, *(k for at in changes.values() for k in at)})
+    for k, following in zip(moved, [*moved[1:], 80]):
+        now = {level: next((d for t, d in sorted(at.items(), reverse=True) if t <= k), 0) for level, at in changes.items()}
+        bids, asks = ([p for (s, p), d in now.items() if s == side and d] for side in "BS")
+        expected.append(("A", k, following, max(bids, default=None), min(asks, default=None)))
+    best = grid.best_level_changes(levels, series, key)
+    assert rows_of(best.select("code", "k", "next_k", "b.price", "a.price")) == sorted(expected, key=repr)
