@@ -166,3 +166,18 @@ def test_small_files_of_a_backlog_share_a_batch(spark, folder):
     feed = order_stream.feed_stream(spark, f"{folder}/feed")
     order_stream.run_to_end((feed.writeStream.foreachBatch(lambda batch, _: sizes.append(batch.count())), f"{folder}/at"))
     assert sizes == [3]
+
+
+def test_book_tables_take_each_batch_from_the_stream_once(spark, folder, monkeypatch):
+    write(spark, [record(i, "12:00:00", at(3, 12, 0, i), order=i) for i in range(4)], f"{folder}/feed")
+    kept = []
+
+    def run(writer):
+        query = writer[0].option("checkpointLocation", writer[1]).trigger(availableNow=True).start()
+        query.awaitTermination()
+        kept.append(query.recentProgress[0]["stateOperators"][0]["numRowsUpdated"])
+
+    monkeypatch.setattr(order_stream, "run_to_end", run)
+    order_stream.book_tables_stream(order_stream.feed_stream(spark, f"{folder}/feed"), f"{folder}/out", f"{folder}/checkpoint")
+    assert order_stream.current_ladder(spark, f"{folder}/out").first()["buy"] == 40
+    assert kept == [4]
