@@ -51,6 +51,11 @@ def test_time_parser_matches_its_driver_side_twin(spark):
     assert got[0] == 36_000_000_000 and got[2] == 43_200_500_000
 
 
+def test_time_parser_is_short_enough_to_repeat():
+    # Spark copies the expression into every filter and column that uses a time.
+    assert str(parse_time_of_day("s")).count("trim(") <= 2
+
+
 def _exact(sql, folder):
     con = duckdb.connect()
     con.execute(f"CREATE VIEW order_log AS SELECT * FROM read_parquet('{folder}/order_log.parquet')")
