@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 
 import duckdb
@@ -56,6 +57,14 @@ def test_time_parser_is_short_enough_to_repeat():
     assert str(parse_time_of_day("s")).count("trim(") <= 2
 
 
+def test_log_is_dealt_out_to_all_partitions(spark):
+    # A few made-up rows, which Spark would put into one partition if left to itself.
+    rows = [(i, "A", datetime.date(2031, 3, 3), i // 2) for i in range(100)]
+    log = spark.createDataFrame(rows, "record_no long, security_code string, session_date date, order_no long")
+    used = events.distinct_records(log).select(F.spark_partition_id().alias("p")).distinct().count()
+    assert used == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _exact(sql, folder):
     con = duckdb.connect()
     con.execute(f"CREATE VIEW order_log AS SELECT * FROM read_parquet('{folder}/order_log.parquet')")
